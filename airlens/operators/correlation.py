@@ -41,8 +41,9 @@ def _pair_r(i, j):
         return F.when(F.col(f"v_{i}") > 0, F.lit(1.0))
     lo, hi = min(i, j), max(i, j)
     sxy, sa, sb = F.col(f"sxy_{lo}_{hi}"), F.col(f"sa_{lo}_{hi}"), F.col(f"sb_{lo}_{hi}")
-    r = F.when((sa > 0) & (sb > 0), sxy / F.sqrt(sa * sb))
-    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    # least/greatest skip nulls, so clamp only inside the defined branch.
+    clamped = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sa * sb)))
+    return F.when((sa > 0) & (sb > 0), clamped)
 
 
 def correlation_matrix(df: DataFrame, cols, keys=()) -> DataFrame:
