@@ -1,0 +1,135 @@
+"""Random-forest forecasts fitted separately for many series at once.
+
+MLlib fits one model per job, which does not scale to a forest per state
+and pollutant. Here Spark groups the daily rows by series and each group
+fits a small forest in NumPy: regression trees on one-hot calendar
+features (day, month and year categories learned from the series' own
+training dates), Poisson(1) bootstrap weights per tree, a third of the
+features tried at each node, squared-error splits, depth at most 10. A
+series is bounded by the calendar, so every group is small; the number of
+groups grows with the data and spreads over the executors. A fixed seed
+gives identical forests on every run.
+"""
+
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airlens.operators.evaluation import with_errors
+from airlens.operators.features import split_by_year
+
+# The per-series functions run in Python workers; shipping this module by
+# value lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SEED = 42
+
+
+def _categories(values: pd.Series) -> list:
+    """Seen values by descending count, ties by their decimal text ascending."""
+    counts = values.value_counts()
+    return sorted(counts.index, key=lambda v: (-counts[v], str(v)))
+
+
+def calendar_matrix(dates: pd.Series, train_mask: np.ndarray) -> np.ndarray:
+    """One-hot day, month and year slots for the categories seen on training dates."""
+    d = pd.to_datetime(dates)
+    parts = [d.dt.day.to_numpy(), d.dt.month.to_numpy(), d.dt.year.to_numpy()]
+    cols = []
+    for part in parts:
+        for v in _categories(pd.Series(part[train_mask])):
+            cols.append(part == v)
+    return np.column_stack(cols).astype(float) if cols else np.zeros((len(dates), 0))
+
+
+def _grow(x, y, w, rng, max_depth, n_try):
+    """Grow one tree; nodes are rows of (feature, left, right, value)."""
+    nodes = []
+
+    def build(idx, depth):
+        ww, yy = w[idx], y[idx]
+        total_w = ww.sum()
+        value = float((ww * yy).sum() / total_w)
+        node = len(nodes)
+        nodes.append([-1, -1, -1, value])
+        if depth >= max_depth or len(idx) < 2 or np.all(yy == yy[0]):
+            return node
+        feats = rng.choice(x.shape[1], size=min(n_try, x.shape[1]), replace=False)
+        xs = x[np.ix_(idx, feats)]
+        right_w = ww @ xs
+        right_s = (ww * yy) @ xs
+        left_w = total_w - right_w
+        left_s = (ww * yy).sum() - right_s
+        ok = (right_w > 0) & (left_w > 0)
+        if not np.any(ok):
+            return node
+        gain = np.full(len(feats), -np.inf)
+        total_s = (ww * yy).sum()
+        gain[ok] = right_s[ok] ** 2 / right_w[ok] + left_s[ok] ** 2 / left_w[ok] - total_s ** 2 / total_w
+        best = int(np.argmax(gain))
+        if gain[best] <= 1e-12:
+            return node
+        f = int(feats[best])
+        go_right = x[idx, f] > 0.5
+        nodes[node][0] = f
+        nodes[node][1] = build(idx[~go_right], depth + 1)
+        nodes[node][2] = build(idx[go_right], depth + 1)
+        return node
+
+    build(np.arange(len(y)), 0)
+    return np.array(nodes, dtype=float)
+
+
+def _predict_tree(nodes, x):
+    out = np.empty(len(x))
+    for r in range(len(x)):
+        n = 0
+        while nodes[n, 0] >= 0:
+            n = int(nodes[n, 2] if x[r, int(nodes[n, 0])] > 0.5 else nodes[n, 1])
+        out[r] = nodes[n, 3]
+    return out
+
+
+def fit_predict_forest(x_train, y_train, x_test, num_trees=25, max_depth=10, seed=SEED):
+    """Mean prediction of `num_trees` bootstrap trees."""
+    rng = np.random.default_rng(seed)
+    n_try = max(1, int(math.ceil(x_train.shape[1] / 3.0)))
+    preds = np.zeros(len(x_test))
+    for _ in range(num_trees):
+        weights = rng.poisson(1.0, size=len(y_train)).astype(float)
+        keep = np.nonzero(weights > 0)[0]
+        if len(keep) == 0:
+            keep, weights = np.arange(len(y_train)), np.ones(len(y_train))
+        nodes = _grow(x_train[keep], y_train[keep], weights[keep], rng, max_depth, n_try)
+        preds += _predict_tree(nodes, x_test)
+    return preds / num_trees
+
+
+def forest_by_series(series: DataFrame, keys, last_train_year: int = 2014, num_trees: int = 25,
+                     max_depth: int = 10) -> DataFrame:
+    """(keys, pollutant, date, actual, prediction, rmse, mae) for every series with train and test dates."""
+    group = [*keys, "pollutant"]
+    key_schema = ", ".join(f"{k} {series.schema[k].dataType.simpleString()}" for k in group)
+    schema = f"{key_schema}, date date, actual double, prediction double"
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date").reset_index(drop=True)
+        train = (pdf["split"] == "train").to_numpy()
+        if train.all() or not train.any():
+            return pd.DataFrame(columns=[*group, "date", "actual", "prediction"])
+        x = calendar_matrix(pdf["date"], train)
+        y = pdf["value"].to_numpy(float)
+        pred = fit_predict_forest(x[train], y[train], x[~train], num_trees, max_depth)
+        out = pdf.loc[~train, [*group, "date"]].copy()
+        out["actual"] = y[~train]
+        out["prediction"] = pred
+        return out
+
+    rows = split_by_year(series, last_train_year).select(*group, "date", "value", "split")
+    scored = rows.groupBy(*group).applyInPandas(fit_group, schema)
+    return with_errors(scored, group).select(*group, "date", "actual", "prediction", "rmse", "mae")
