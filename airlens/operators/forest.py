@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators.evaluation import with_errors
 from airlens.operators.features import split_by_year
+from airlens.operators.reshape import spread_groups
 
 # The per-series functions run in Python workers; shipping this module by
 # value lets them run where the package is not installed.
@@ -86,13 +87,16 @@ def _grow(x, y, w, rng, max_depth, n_try):
 
 
 def _predict_tree(nodes, x):
-    out = np.empty(len(x))
-    for r in range(len(x)):
-        n = 0
-        while nodes[n, 0] >= 0:
-            n = int(nodes[n, 2] if x[r, int(nodes[n, 0])] > 0.5 else nodes[n, 1])
-        out[r] = nodes[n, 3]
-    return out
+    """Walk every row down the tree together, one level per step."""
+    cur = np.zeros(len(x), dtype=int)
+    while True:
+        feat = nodes[cur, 0].astype(int)
+        rows = np.nonzero(feat >= 0)[0]
+        if len(rows) == 0:
+            return nodes[cur, 3]
+        at = cur[rows]
+        right = x[rows, feat[rows]] > 0.5
+        cur[rows] = np.where(right, nodes[at, 2], nodes[at, 1]).astype(int)
 
 
 def fit_predict_forest(x_train, y_train, x_test, num_trees=25, max_depth=10, seed=SEED):
@@ -130,6 +134,6 @@ def forest_by_series(series: DataFrame, keys, last_train_year: int = 2014, num_t
         out["prediction"] = pred
         return out
 
-    rows = split_by_year(series, last_train_year).select(*group, "date", "value", "split")
+    rows = spread_groups(split_by_year(series, last_train_year).select(*group, "date", "value", "split"), group)
     scored = rows.groupBy(*group).applyInPandas(fit_group, schema)
     return with_errors(scored, group).select(*group, "date", "actual", "prediction", "rmse", "mae")

@@ -29,3 +29,16 @@ def wide_to_long(daily: DataFrame, keys=(), date_col: str = "date") -> DataFrame
     """(keys, pollutant, date, value) rows of a wide daily table; null values dropped."""
     long = by_pollutant(daily, [*keys, date_col], {"value": "{m}"})
     return long.where(F.col("value").isNotNull())
+
+
+def spread_groups(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition rows by group key over all task slots before a grouped Python step.
+
+    Adaptive execution would merge the small shuffle output of compact
+    series tables into a few partitions, leaving most cores idle while each
+    group runs CPU-heavy Python. An explicit partition count is kept as is;
+    the grouped step then needs no further shuffle, as its clustering is met.
+    """
+    spark = df.sparkSession
+    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(slots, *keys)
