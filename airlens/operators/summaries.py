@@ -7,7 +7,7 @@ aggregate with partial aggregation before the shuffle, so a state holding a
 large share of the rows is pre-reduced on every map task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.operators.reshape import by_pollutant
@@ -64,10 +64,14 @@ def site_means(clean: DataFrame) -> DataFrame:
 
 
 def site_ranking(clean: DataFrame) -> DataFrame:
-    """Sites ranked by mean AQI within each pollutant, ties by the site codes."""
-    order = [F.desc("mean_aqi"), *SITE_KEYS]
-    w = Window.partitionBy("pollutant").orderBy(*order)
-    return site_means(clean).withColumn("rank", F.row_number().over(w)).select(
+    """Sites ranked by mean AQI within each pollutant, ties by the site codes.
+
+    The number of sites grows with the data, so the rank is a distributed
+    row number rather than a window holding a pollutant's sites in one task.
+    """
+    from airlens.operators.ranking import global_row_number
+    order = [F.desc("mean_aqi"), *[F.col(k) for k in SITE_KEYS]]
+    return global_row_number(site_means(clean), "pollutant", order).select(
         "pollutant", *SITE_KEYS, "mean_aqi", "values", "rank"
     )
 

@@ -127,3 +127,18 @@ def test_errors_of_a_scored_series(spark):
     df = spark.createDataFrame(rows, "pollutant string, date date, actual double, prediction double")
     got = with_errors(df).collect()[0]
     assert got.rmse == pytest.approx(12.5 ** 0.5) and got.mae == pytest.approx(3.5)
+
+
+def test_global_row_number_matches_window_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from airlens.operators.ranking import global_row_number
+
+    rows = [(f"g{i % 3}", float(i % 17), f"k{i:04d}") for i in range(900)]
+    df = spark.createDataFrame(rows, "grp string, v double, k string").repartition(7)
+    order = [F.desc("v"), F.col("k")]
+    got = {(r.grp, r.k): r.rank for r in global_row_number(df, "grp", order).collect()}
+    w = Window.partitionBy("grp").orderBy(*order)
+    want = {(r.grp, r.k): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
