@@ -48,8 +48,14 @@ def filtered_lines(raw: DataFrame, min_year: int = 2010) -> DataFrame:
 
 
 def site_year_coverage(lines: DataFrame) -> DataFrame:
-    """Distinct years per site label (state, county, city, site_num)."""
-    return lines.groupBy(*LABEL_KEYS).agg(F.count_distinct("year").alias("n_years"))
+    """Distinct years per site label (state, county, city, site_num).
+
+    The set of years is collected with partial aggregation: each task keeps
+    at most one entry per label and calendar year, so a single shuffle by
+    label carries calendar-bounded sets, however many lines a label has.
+    """
+    years = F.size(F.collect_set("year")).cast("bigint")
+    return lines.groupBy(*LABEL_KEYS).agg(years.alias("n_years"))
 
 
 def complete_labels(coverage: DataFrame, required_years: int = 7) -> DataFrame:

@@ -64,10 +64,11 @@ def decompose(series: DataFrame, keys=(), period: int = 365) -> DataFrame:
     """
     keys = list(keys)
     df = with_trend(series, keys, period).withColumn("phase", F.col("pos") % F.lit(period))
-    phase_w = Window.partitionBy(*keys, "pollutant", "phase")
+    phase_w = Window.partitionBy(*keys, "pollutant", "phase").orderBy("pos")
+    whole_phase = phase_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     df = df.withColumns({
-        "_phase_mean": F.avg(F.col("value") - F.col("trend")).over(phase_w),
-        "_first": F.row_number().over(phase_w.orderBy("pos")) == 1,
+        "_phase_mean": F.avg(F.col("value") - F.col("trend")).over(whole_phase),
+        "_first": F.row_number().over(phase_w) == 1,
     })
     series_w = Window.partitionBy(*keys, "pollutant")
     centre = F.avg(F.when(F.col("_first"), F.col("_phase_mean"))).over(series_w)
