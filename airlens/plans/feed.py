@@ -62,6 +62,22 @@ FROM sdr b FULL OUTER JOIN l
 WHERE l.action IS NULL OR l.action = 'upsert'
 """
 
+FEED_SOURCE_QUALITY_SQL = "WITH dummy AS (SELECT 1)" + _LATEST + """
+, r AS (SELECT v.*, CASE WHEN pollutant IS NULL OR pollutant NOT IN ('NO2', 'O3', 'SO2', 'CO') THEN 'bad_pollutant'
+                        WHEN action IS NULL OR action NOT IN ('upsert', 'delete') THEN 'bad_action'
+                        WHEN action = 'upsert' AND aqi IS NULL THEN 'missing_aqi'
+                        WHEN action = 'upsert' AND (aqi < 0 OR isnan(aqi)) THEN 'negative_aqi' END AS reason
+        FROM v)
+SELECT r.source, count(*) AS events, count_if(NOT r.valid) AS invalid_events,
+       count_if(reason = 'bad_pollutant') AS bad_pollutant, count_if(reason = 'bad_action') AS bad_action,
+       count_if(reason = 'missing_aqi') AS missing_aqi, count_if(reason = 'negative_aqi') AS negative_aqi,
+       count_if(r.valid AND r.event_id <> l.event_id) AS superseded_events,
+       count_if(NOT r.valid) / count(*) AS invalid_share
+FROM r LEFT JOIN l ON r.state_code = l.state_code AND r.county_code = l.county_code
+  AND r.site_num = l.site_num AND r.date = l.date AND r.pollutant = l.pollutant
+GROUP BY r.source
+"""
+
 FEED_LATENESS_SQL = """
 WITH f AS (SELECT *, date_diff('day', CAST(date_local AS DATE), CAST(received_at AS DATE)) AS lag_days
            FROM aqi_feed QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
@@ -105,3 +121,7 @@ def merge_feed_into_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return ops.feed_lateness(tables.read_feed(spark, folder))
+
+
+def feed_source_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.source_quality(tables.read_feed(spark, folder))

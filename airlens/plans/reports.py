@@ -195,6 +195,23 @@ FROM ss WINDOW w AS (PARTITION BY state_code, county_code, site_num, pollutant O
 """
 
 
+SITE_BAND_SHARES_SQL = SITE_SERIES_SQL.replace(
+    "SELECT state_code, county_code, site_num, pollutant, date, value, lines FROM (",
+    ", ss AS (SELECT state_code, county_code, site_num, pollutant, date, value, lines FROM (",
+).rstrip() + """)
+, c AS (SELECT pollutant, state_code, county_code, site_num, """ + _BANDS + """
+        FROM ss GROUP BY pollutant, state_code, county_code, site_num)
+SELECT pollutant, state_code, county_code, site_num, total_days, """ + _SHARES + """ FROM c
+"""
+
+STATE_MONTHLY_PROFILE_SQL = with_clean("""
+, m AS (SELECT state, month,
+               avg(no2_aqi) AS no2, count(no2_aqi) AS no2_n, avg(o3_aqi) AS o3, count(o3_aqi) AS o3_n,
+               avg(so2_aqi) AS so2, count(so2_aqi) AS so2_n, avg(co_aqi) AS co, count(co_aqi) AS co_n
+        FROM clean WHERE month BETWEEN 1 AND 12 GROUP BY state, month)
+""" + _long_sql("m", "state, month", '{m} AS mean_aqi, {m}_n AS "values"'))
+
+
 def _corr_sql(cols, source, keys=""):
     rows = []
     for a in cols:
@@ -308,3 +325,18 @@ def correlation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.state_correlation(cleaned(spark, folder))
+
+
+def site_band_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of site-days in each band per monitoring site and pollutant, every site kept."""
+    values = summaries.site_series(cleaned(spark, folder)).drop("lines")
+    keys = list(SITE_KEYS)
+    return bands.band_shares(bands.band_day_counts(values, keys), keys)
+
+
+def state_monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI per state, pollutant and calendar month, to compare seasonal cycles between states."""
+    clean = cleaned(spark, folder)
+    months = clean.where(clean.month.between(1, 12))
+    return summaries.grouped_means(months, ["state", "month"]).select(
+        "pollutant", "state", "month", "mean_aqi", "values")
