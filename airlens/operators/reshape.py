@@ -25,6 +25,16 @@ def by_pollutant(df: DataFrame, keys, fields: dict) -> DataFrame:
     )
 
 
+def to_series(clean: DataFrame, pollutants=POLLUTANTS, keys=()) -> DataFrame:
+    """(keys, pollutant, date, value) of the named pollutants' cleaned rows, one row per reading."""
+    from airlens.schema import POLLUTANT_COLUMN
+    structs = [
+        F.struct(F.lit(p).alias("pollutant"), F.col(POLLUTANT_COLUMN[p]).alias("value")) for p in pollutants
+    ]
+    return clean.select(*keys, F.col("date_local").alias("date"), F.inline(F.array(*structs))).select(
+        *keys, "pollutant", "date", "value")
+
+
 def wide_to_long(daily: DataFrame, keys=(), date_col: str = "date") -> DataFrame:
     """(keys, pollutant, date, value) rows of a wide daily table; null values dropped."""
     long = by_pollutant(daily, [*keys, date_col], {"value": "{m}"})

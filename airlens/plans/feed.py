@@ -99,24 +99,33 @@ def site_day_readings(spark: SparkSession, folder: str) -> DataFrame:
     return ops.site_day_readings(raw(spark, folder))
 
 
+def create_merge_table(base: DataFrame, table_root: str) -> int:
+    """Store a site-day base (keys, aqi) as version 0 of a merge table."""
+    return versioned.write_next(ops.as_merge_table(base), table_root, version=0)
+
+
 def apply_feed(spark: SparkSession, table_root: str, feed: DataFrame) -> int:
-    """Merge the latest events of `feed` into the versioned table at `table_root`.
+    """Merge the latest events of `feed` into the versioned merge table at `table_root`.
 
     Reads the current version, writes the merged rows as the next one and
-    returns its number. Applying the same feed again yields the same rows.
+    returns its number. Applying the same feed again, or a later feed, keeps
+    for every key the newest event seen.
     """
-    base = versioned.read_current(spark, table_root)
-    merged = ops.merge_latest(base, ops.latest_events(ops.normalize_events(feed)))
+    table = versioned.read_current(spark, table_root)
+    merged = ops.apply_events(table, ops.latest_events(ops.normalize_events(feed)))
     return versioned.write_next(merged, table_root)
 
 
+def read_merged_readings(spark: SparkSession, table_root: str) -> DataFrame:
+    return ops.visible_rows(versioned.read_current(spark, table_root))
+
+
 def merge_feed_into_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the site-day table as version 0 of a new table, merge the feed on top, return the result."""
+    """Store the site-day table as a new merge table, merge the feed into it, return the result."""
     root = storage.new_run_folder(spark, "merged_readings")
-    base = ops.site_day_readings(raw(spark, folder)).drop("lines")
-    versioned.write_next(base.withColumn("origin", ops.F.lit("base")), root)
+    create_merge_table(ops.site_day_readings(raw(spark, folder)).drop("lines"), root)
     apply_feed(spark, root, tables.read_feed(spark, folder))
-    return versioned.read_current(spark, root)
+    return read_merged_readings(spark, root)
 
 
 def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,14 +31,38 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/airlens/{job}/{uuid.uuid4().hex}"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write comma-separated text with a header into a new folder; fail if it exists."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+# Text standing for null in written CSV, so an empty string stays an empty string.
+NULL_TOKEN = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write comma-separated text with a header into a new folder; fail if it exists.
+
+    Parts are written in parallel; `single_file` gathers them into one part,
+    which funnels the whole table through one task, so use it only for
+    small extracts.
+    """
+    if single_file:
+        df = df.coalesce(1)
+    df.write.mode("errorifexists").option("header", True).option("nullValue", NULL_TOKEN).csv(path)
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned readings stored as CSV (by write_csv) or Parquet, typed as the cleaned table."""
+    if path.rstrip("/").lower().endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_clean_csv(spark, path)
+
+
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV table whose numeric columns are recognised by sampling its text."""
+    return spark.read.csv(path, header=True, inferSchema=True)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned readings written by write_csv, bound by header name and typed."""
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = (spark.read.option("header", True).option("inferSchema", False)
+            .option("nullValue", NULL_TOKEN).csv(path))
     typed = []
     for field in CLEAN_SCHEMA.split(","):
         name, kind = field.split()
