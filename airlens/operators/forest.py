@@ -18,7 +18,6 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airlens.operators.evaluation import with_errors
 from airlens.operators.features import split_by_year

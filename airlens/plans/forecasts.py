@@ -40,22 +40,25 @@ CALENDAR_FEATURES_SQL = with_clean("""
 , dx AS (SELECT v, CAST(row_number() OVER (ORDER BY n DESC, v) - 1 AS INTEGER) AS idx FROM di)
 , mx AS (SELECT v, CAST(row_number() OVER (ORDER BY n DESC, v) - 1 AS INTEGER) AS idx FROM mi)
 , yx AS (SELECT v, CAST(row_number() OVER (ORDER BY n DESC, v) - 1 AS INTEGER) AS idx FROM yi)
-, sizes AS (SELECT (SELECT count(*) FROM dx) AS nd, (SELECT count(*) FROM mx) AS nm,
-                   (SELECT count(*) FROM yx) AS ny)
+, nd AS (SELECT CAST(count(*) AS INTEGER) AS n FROM dx)
+, nm AS (SELECT CAST(count(*) AS INTEGER) AS n FROM mx)
+, ny AS (SELECT CAST(count(*) AS INTEGER) AS n FROM yx)
 , j AS (
   SELECT d.date, CASE WHEN year(d.date) <= 2014 THEN 'train' ELSE 'test' END AS split,
-         CAST(coalesce(dx.idx, s.nd) AS INTEGER) AS day_index,
-         CAST(coalesce(mx.idx, s.nm) AS INTEGER) AS month_index,
-         CAST(coalesce(yx.idx, s.ny) AS INTEGER) AS year_index, s.nd, s.nm
-  FROM dates d CROSS JOIN sizes s
+         coalesce(dx.idx, (SELECT n FROM nd)) AS day_index,
+         coalesce(mx.idx, (SELECT n FROM nm)) AS month_index,
+         coalesce(yx.idx, (SELECT n FROM ny)) AS year_index
+  FROM dates d
   LEFT JOIN dx ON dx.v = CAST(day(d.date) AS VARCHAR)
   LEFT JOIN mx ON mx.v = CAST(month(d.date) AS VARCHAR)
   LEFT JOIN yx ON yx.v = CAST(year(d.date) AS VARCHAR))
 SELECT date, split, day_index, month_index, year_index,
-       list_concat(CASE WHEN day_index < nd THEN [day_index] ELSE [] END,
-                   CASE WHEN month_index < nm THEN [CAST(nd + month_index AS INTEGER)] ELSE [] END,
-                   CASE WHEN year_index < (SELECT ny FROM sizes)
-                        THEN [CAST(nd + nm + year_index AS INTEGER)] ELSE [] END) AS active
+       list_concat(CASE WHEN day_index < (SELECT n FROM nd) THEN [day_index] ELSE [] END,
+                   CASE WHEN month_index < (SELECT n FROM nm)
+                        THEN [CAST((SELECT n FROM nd) + month_index AS INTEGER)] ELSE [] END,
+                   CASE WHEN year_index < (SELECT n FROM ny)
+                        THEN [CAST((SELECT n FROM nd) + (SELECT n FROM nm) + year_index AS INTEGER)]
+                        ELSE [] END) AS active
 FROM j
 """)
 

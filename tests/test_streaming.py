@@ -10,7 +10,7 @@ from airlens.operators import cleaning, feed
 from airlens.plans import streams
 from airlens.streaming import jobs
 from tests.compare import assert_same_rows
-from tests.conftest import duck_for, folder
+from tests.conftest import duck_for
 
 
 def split_files(table_path, prefix, target, parts=3, reverse=False):
