@@ -18,6 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by the session, set to a temporary one only for local sessions."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
@@ -77,6 +79,11 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, overwrite: bool =
     writer.parquet(path)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a finished Spark write (its _SUCCESS marker)."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so it works for any file system."""
     jvm = spark.sparkContext._jvm

@@ -48,15 +48,27 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
 
 
+def _taken(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def write_next(df: DataFrame, root: str, version: int = None) -> int:
-    """Write `df` as the next version (or as the given one) and return its number.
+    """Write `df` as a new version and return its number; nothing is deleted.
 
-    An explicit version makes a retried step idempotent: the step that
-    produced version N writes N again, and only a committed N is read.
+    Without `version`, the next number whose folder is still free is used,
+    so a folder left by an interrupted write is skipped, not removed. With
+    an explicit `version` (a retried step that must produce version N), a
+    committed N is kept as it is, since the step computes the same rows.
     """
     spark = df.sparkSession
     if version is None:
-        current = current_version(spark, root)
-        version = 0 if current is None else current + 1
-    df.write.mode("overwrite").parquet(version_path(root, version))
+        versions = committed_versions(spark, root)
+        version = versions[-1] + 1 if versions else 0
+        while _taken(spark, version_path(root, version)):
+            version += 1
+    elif version in committed_versions(spark, root):
+        return version
+    df.write.mode("errorifexists" if not _taken(spark, version_path(root, version)) else "overwrite").parquet(
+        version_path(root, version))
     return version
