@@ -83,3 +83,32 @@ def top_days(values: DataFrame, keys=("state",), k: int = 10) -> DataFrame:
     w = Window.partitionBy("pollutant", *keys).orderBy(F.desc("value"), "date")
     ranked = values.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("pollutant", *keys, "rank", "date", "value")
+
+
+def episodes(values: DataFrame, keys=("state",), threshold: float = 100.0) -> DataFrame:
+    """Longest run of consecutive calendar days at or above `threshold` per pollutant and group.
+
+    Days at or above the threshold are numbered in date order; date minus
+    that number is constant along a run of consecutive days (gaps and
+    islands), so runs are one aggregate. Groups without such a day get 0.
+    Windows are partitioned by (pollutant, group), bounded by the calendar.
+    """
+    keys = list(keys)
+    group = ["pollutant", *keys]
+    high = values.where(F.col("value") >= threshold)
+    w = Window.partitionBy(*group).orderBy("date")
+    runs = high.withColumn("_island", F.date_sub("date", F.row_number().over(w))).groupBy(*group, "_island").agg(
+        F.count("*").alias("_len"), F.min("date").alias("_start"), F.max("date").alias("_end"))
+    best = runs.groupBy(*group).agg(
+        F.sum("_len").alias("days_at_or_above"),
+        F.max(F.struct(F.col("_len"), F.negative(F.datediff("_start", F.lit("1970-01-01"))).alias("_neg"),
+                       F.col("_start"), F.col("_end"))).alias("_best"))
+    every = values.select(*group).distinct()
+    out = every.join(best, group, "left")
+    return out.select(
+        *group,
+        F.coalesce(F.col("days_at_or_above"), F.lit(0)).cast("bigint").alias("days_at_or_above"),
+        F.coalesce(F.col("_best._len"), F.lit(0)).cast("bigint").alias("longest_run"),
+        F.col("_best._start").alias("run_start"),
+        F.col("_best._end").alias("run_end"),
+    )

@@ -102,3 +102,18 @@ def region_daily_means(clean: DataFrame, states: DataFrame) -> DataFrame:
     regions = F.broadcast(states.select("state_code", "region"))
     joined = clean.join(regions, "state_code", "inner")
     return daily_means(joined, ["region"]).select("region", "date", *MEASURES)
+
+
+def state_trend_slope(clean: DataFrame) -> DataFrame:
+    """Least-squares change of each state's yearly mean AQI per year, per pollutant.
+
+    Built on the yearly means, so each year weighs the same whatever its
+    number of readings; null with fewer than two years.
+    """
+    yearly = yearly_state_means(clean).where(F.col("mean_aqi").isNotNull())
+    return yearly.groupBy("pollutant", "state").agg(
+        F.count("*").alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.regr_slope("mean_aqi", "year").alias("slope_per_year"),
+    )

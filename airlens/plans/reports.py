@@ -212,6 +212,31 @@ STATE_MONTHLY_PROFILE_SQL = with_clean("""
 """ + _long_sql("m", "state, month", '{m} AS mean_aqi, {m}_n AS "values"'))
 
 
+STATE_TREND_SLOPE_SQL = with_clean("""
+, m AS (SELECT state, year,
+               avg(no2_aqi) AS no2, avg(o3_aqi) AS o3, avg(so2_aqi) AS so2, avg(co_aqi) AS co
+        FROM clean GROUP BY state, year)
+, y AS (SELECT * FROM (""" + _long_sql("m", "state, year", "{m} AS mean_aqi") + """) WHERE mean_aqi IS NOT NULL)
+SELECT pollutant, state, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+       regr_slope(mean_aqi, year) AS slope_per_year
+FROM y GROUP BY pollutant, state
+""")
+
+UNHEALTHY_EPISODES_SQL = with_clean(_STATE_DAY_CTE + """
+, hi AS (SELECT pollutant, state, date,
+                date - CAST(row_number() OVER (PARTITION BY pollutant, state ORDER BY date) AS INTEGER) AS island
+         FROM sv WHERE value >= 100)
+, runs AS (SELECT pollutant, state, island, count(*) AS len, min(date) AS s, max(date) AS e
+           FROM hi GROUP BY pollutant, state, island)
+, best AS (SELECT pollutant, state, sum(len) OVER (PARTITION BY pollutant, state) AS total, len, s, e
+           FROM runs QUALIFY row_number() OVER (PARTITION BY pollutant, state ORDER BY len DESC, s) = 1)
+, every AS (SELECT DISTINCT pollutant, state FROM sv)
+SELECT v.pollutant, v.state, CAST(coalesce(b.total, 0) AS BIGINT) AS days_at_or_above,
+       CAST(coalesce(b.len, 0) AS BIGINT) AS longest_run, b.s AS run_start, b.e AS run_end
+FROM every v LEFT JOIN best b ON v.pollutant = b.pollutant AND v.state = b.state
+""")
+
+
 def _corr_sql(cols, source, keys=""):
     rows = []
     for a in cols:
@@ -340,3 +365,14 @@ def state_monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
     months = clean.where(clean.month.between(1, 12))
     return summaries.grouped_means(months, ["state", "month"]).select(
         "pollutant", "state", "month", "mean_aqi", "values")
+
+
+def state_trend_slope(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each state's yearly mean AQI per year, by least squares over the years it reports."""
+    return summaries.state_trend_slope(cleaned(spark, folder))
+
+
+def unhealthy_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and pollutant: state-days at Unhealthy or worse (100 and above) and the longest run of them."""
+    values = bands.group_day_values(cleaned(spark, folder), ["state"])
+    return series.episodes(values, ["state"], threshold=100.0)
