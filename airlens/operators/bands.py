@@ -42,8 +42,9 @@ def state_band_counts(clean: DataFrame) -> DataFrame:
 def state_band_shares(clean: DataFrame, keep_all_states: bool = False) -> DataFrame:
     """Band shares per state and pollutant, worst air first.
 
-    By default a state with no Good day for a pollutant is left out, as the
-    original report built its table from the Good counts outward.
+    By default a state with no Good day for a pollutant is left out: the
+    report is built from the Good counts outward. `keep_all_states` keeps
+    every state with a state-day value and adds total_days.
     """
     counts = state_band_counts(clean)
     if not keep_all_states:
