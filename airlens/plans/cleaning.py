@@ -115,3 +115,13 @@ def complete_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return ops.cleaning_funnel(raw(spark, folder))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "load_raw_readings",
+    "clean_readings",
+    "site_year_coverage",
+    "complete_sites",
+    "cleaning_funnel",
+)

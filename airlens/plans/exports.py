@@ -107,3 +107,12 @@ def state_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def approx_state_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return state_quantiles(cleaned(spark, folder))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "export_clean_csv",
+    "partitioned_clean_write",
+    "report_suite",
+    "approx_state_quantiles",
+)

@@ -134,3 +134,14 @@ def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_source_quality(spark: SparkSession, folder: str) -> DataFrame:
     return ops.source_quality(tables.read_feed(spark, folder))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "normalize_feed",
+    "latest_feed_values",
+    "site_day_readings",
+    "merge_feed_into_readings",
+    "feed_lateness",
+    "feed_source_quality",
+)

@@ -210,3 +210,22 @@ def state_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from airlens.operators.forest import forest_by_series
     values = group_day_values(cleaned(spark, folder), ["state"])
     return forest_by_series(values, ["state"])
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "calendar_features",
+    "fourier_terms",
+    "training_mean_baseline",
+    "decision_tree_forecast",
+    "random_forest_forecast",
+    "boosted_trees_forecast",
+    "arima_forecast",
+    "state_arima_forecast",
+    "site_arima_forecast",
+    "arima_model_table",
+    "state_forest_forecast",
+    "actual_vs_predicted",
+    "forecast_timeline",
+    "forecast_model_comparison",
+)

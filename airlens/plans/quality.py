@@ -169,3 +169,21 @@ def readings_with_site_attributes(spark: SparkSession, folder: str) -> DataFrame
 
 def land_use_means(spark: SparkSession, folder: str) -> DataFrame:
     return registry.land_use_means(cleaned(spark, folder), tables.read_sites(spark, folder))
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "validate_raw_readings",
+    "quarantine_bad_readings",
+    "duplicate_lines",
+    "dedupe_readings",
+    "multi_method_site_days",
+    "site_city_labels",
+    "coverage_by_state_year",
+    "state_name_conflicts",
+    "approx_sites_per_state_day",
+    "unregistered_sites",
+    "silent_registry_sites",
+    "readings_with_site_attributes",
+    "land_use_means",
+)

@@ -376,3 +376,33 @@ def unhealthy_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Per state and pollutant: state-days at Unhealthy or worse (100 and above) and the longest run of them."""
     values = bands.group_day_values(cleaned(spark, folder), ["state"])
     return series.episodes(values, ["state"], threshold=100.0)
+
+
+# Jobs of this module, by name.
+JOBS = (
+    "daily_report",
+    "state_daily_means",
+    "state_ranking",
+    "yearly_state_means",
+    "monthly_profile",
+    "site_series",
+    "site_ranking",
+    "region_daily_means",
+    "band_day_counts",
+    "state_band_shares",
+    "state_band_shares_all_states",
+    "national_band_shares",
+    "county_band_shares",
+    "state_year_band_shares",
+    "top_state_days",
+    "trend_report",
+    "seasonal_decomposition",
+    "state_trend_report",
+    "site_trend_report",
+    "correlation_report",
+    "state_correlation",
+    "site_band_shares",
+    "state_monthly_profile",
+    "state_trend_slope",
+    "unhealthy_episodes",
+)
