@@ -72,8 +72,9 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*typed)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by=None, overwrite: bool = False) -> None:
-    writer = df.write.mode("overwrite" if overwrite else "errorifexists")
+def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
+    """Write Parquet into a new folder; fail if it exists."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
