@@ -95,3 +95,24 @@ def test_quarantine_stream_lists_each_invalid_event_once(spark, delivery, small)
     jobs.stream_feed_quarantine(spark, source, state, max_files_per_trigger=1)
     con = duck_for(small)
     assert_same_rows(jobs.read_quarantine(spark, state), con.sql(streams.STREAM_FEED_QUARANTINE_SQL))
+
+
+def test_compaction_keeps_the_tables_and_later_batches_stack_on_it(spark, delivery, small):
+    source, staging = delivery
+    readings = split_files(f"{small}/aqi_readings.parquet", "aqi_readings", staging)
+    events = split_files(f"{small}/aqi_feed.parquet", "aqi_feed", staging)
+    state = tempfile.mkdtemp(prefix="airlens-state-")
+    base = feed.site_day_readings(spark.read.parquet(f"{small}/aqi_readings.parquet")).drop("lines")
+    _arrive(readings[:2] + events[:2], source)
+    jobs.stream_clean_readings(spark, source, f"{state}/clean", max_files_per_trigger=1)
+    jobs.stream_merge_feed(spark, source, f"{state}/merge", base, max_files_per_trigger=1)
+    jobs.compact(spark, f"{state}/clean")
+    jobs.compact(spark, f"{state}/merge")
+    _arrive(readings[2:] + events[2:], source)
+    jobs.stream_clean_readings(spark, source, f"{state}/clean", max_files_per_trigger=1)
+    jobs.stream_merge_feed(spark, source, f"{state}/merge", base, max_files_per_trigger=1)
+    want = cleaning.clean_readings(spark.read.parquet(f"{small}/aqi_readings.parquet"))
+    got = jobs.read_clean(spark, f"{state}/clean")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    con = duck_for(small)
+    assert_same_rows(jobs.read_merged(spark, f"{state}/merge"), con.sql(streams.STREAM_MERGE_FEED_SQL))
