@@ -5,7 +5,6 @@ dates of the same series (the ARIMA stops at the end of 2016). Series are
 daily means of the cleaned readings: national, per state or per site.
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -157,15 +156,13 @@ def arima_model_table(spark: SparkSession, folder: str) -> DataFrame:
 def model_forecasts(clean: DataFrame) -> DataFrame:
     """Test predictions of the four models, labelled by model.
 
-    The tree families are fitted concurrently: each fit is a chain of small
-    Spark jobs, so running them side by side keeps the executors busy.
+    Each tree family fits its pollutants concurrently; the families run one
+    after another, as more concurrent fits only queue on the scheduler.
     """
     series = national_series(clean).cache()
     dates = _dates(clean)
     tree_models = ("decision_tree", "random_forest", "boosted_trees")
-    with ThreadPoolExecutor(max_workers=len(tree_models)) as pool:
-        fitted = list(pool.map(lambda m: trees.tree_forecast(series, m, dates=dates), tree_models))
-    parts = [f.withColumn("model", F.lit(m)) for m, f in zip(tree_models, fitted)]
+    parts = [trees.tree_forecast(series, m, dates=dates).withColumn("model", F.lit(m)) for m in tree_models]
     parts.append(arima.arima_forecast(series).select(
         "pollutant", "date", "actual", "prediction", "rmse", "mae").withColumn("model", F.lit("arima")))
     return reduce(DataFrame.unionByName, parts).select(
