@@ -44,3 +44,32 @@ def test_funnel_is_monotone_and_state_means_are_row_weighted(spark, odd):
     ranked = {(r.pollutant, r.state): r.mean_aqi for r in summaries.state_ranking(clean).collect()}
     direct = clean.groupBy("state").agg(F.avg("no2_aqi").alias("m")).collect()
     assert all(abs(ranked[("NO2", r.state)] - r.m) < 1e-12 for r in direct if r.m is not None)
+
+
+def test_results_do_not_depend_on_broadcasting(spark, odd):
+    from airlens.operators import registry
+    from airlens.sources.tables import read_sites
+
+    def run():
+        clean = _clean(spark, odd)
+        attrs = registry.readings_with_site_attributes(clean, read_sites(spark, odd))
+        ranks = summaries.site_ranking(clean)
+        return clean.collect(), attrs.collect(), ranks.collect()
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    with_broadcast = run()
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = cleaning.clean_readings(read_readings(spark, odd))._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        without = run()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    for a, b in zip(with_broadcast, without):
+        assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
