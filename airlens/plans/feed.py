@@ -68,11 +68,13 @@ FEED_SOURCE_QUALITY_SQL = "WITH dummy AS (SELECT 1)" + _LATEST + """
                         WHEN action = 'upsert' AND aqi IS NULL THEN 'missing_aqi'
                         WHEN action = 'upsert' AND (aqi < 0 OR isnan(aqi)) THEN 'negative_aqi' END AS reason
         FROM v)
-SELECT r.source, count(*) AS events, count_if(NOT r.valid) AS invalid_events,
-       count_if(reason = 'bad_pollutant') AS bad_pollutant, count_if(reason = 'bad_action') AS bad_action,
-       count_if(reason = 'missing_aqi') AS missing_aqi, count_if(reason = 'negative_aqi') AS negative_aqi,
-       count_if(r.valid AND r.event_id <> l.event_id) AS superseded_events,
-       count_if(NOT r.valid) / count(*) AS invalid_share
+SELECT r.source, count(*) AS events, count(*) FILTER (WHERE NOT r.valid) AS invalid_events,
+       count(*) FILTER (WHERE reason = 'bad_pollutant') AS bad_pollutant,
+       count(*) FILTER (WHERE reason = 'bad_action') AS bad_action,
+       count(*) FILTER (WHERE reason = 'missing_aqi') AS missing_aqi,
+       count(*) FILTER (WHERE reason = 'negative_aqi') AS negative_aqi,
+       count(*) FILTER (WHERE r.valid AND r.event_id <> l.event_id) AS superseded_events,
+       count(*) FILTER (WHERE NOT r.valid) / count(*) AS invalid_share
 FROM r LEFT JOIN l ON r.state_code = l.state_code AND r.county_code = l.county_code
   AND r.site_num = l.site_num AND r.date = l.date AND r.pollutant = l.pollutant
 GROUP BY r.source
