@@ -87,10 +87,12 @@ UNION ALL SELECT 'qualifying_groups', (SELECT count(*) FROM labels)
 
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw delivery of the folder, analysis columns as text."""
     return tables.read_readings(spark, folder)
 
 
 def cleaned(spark: SparkSession, folder: str, min_year: int = 2010, required_years: int = 7) -> DataFrame:
+    """The cleaned readings of the folder."""
     return ops.clean_readings(raw(spark, folder), min_year, required_years)
 
 
@@ -100,20 +102,24 @@ def load_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned, typed readings: complete lines from 2010 on, of sites with exactly seven years."""
     return cleaned(spark, folder)
 
 
 def site_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct years per site label (state, county, city, site_num) after the line rules."""
     return ops.site_year_coverage(ops.filtered_lines(raw(spark, folder))).select(
         "state", "county", "city", "site_num", "n_years"
     )
 
 
 def complete_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites kept by the coverage rule, with qualifying city labels and cleaned row counts."""
     return ops.complete_sites(raw(spark, folder))
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and site labels left after each cleaning stage."""
     return ops.cleaning_funnel(raw(spark, folder))
 
 

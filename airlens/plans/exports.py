@@ -38,6 +38,7 @@ def read_by_year(spark: SparkSession, path: str, years=None) -> DataFrame:
 
 
 def partitioned_clean_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cleaned readings with one partition per year and read them back."""
     path = storage.new_run_folder(spark, "clean_by_year")
     write_by_year(cleaned(spark, folder), path)
     return read_by_year(spark, path)
@@ -83,6 +84,7 @@ def run_report_suite(spark: SparkSession, raw_readings: DataFrame, output_root:
 
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean once, store every exploration report from that snapshot, return their row counts."""
     return run_report_suite(spark, raw(spark, folder), storage.new_run_folder(spark, "report_suite"))
 
 
@@ -106,6 +108,7 @@ def state_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def approx_state_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of cleaned AQIs per state and pollutant."""
     return state_quantiles(cleaned(spark, folder))
 
 

@@ -90,14 +90,17 @@ FROM f GROUP BY source
 
 
 def normalize_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct feed event, pollutant names standardised, validity flagged."""
     return ops.normalize_feed(tables.read_feed(spark, folder))
 
 
 def latest_feed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The winning valid event per site, day and pollutant, with its number of versions."""
     return ops.latest_events(ops.normalize_feed(tables.read_feed(spark, folder)))
 
 
 def site_day_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One AQI per site, valid day and pollutant, averaged over distinct delivery lines."""
     return ops.site_day_readings(raw(spark, folder))
 
 
@@ -119,6 +122,7 @@ def apply_feed(spark: SparkSession, table_root: str, feed: DataFrame) -> int:
 
 
 def read_merged_readings(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current merged readings of a merge table (deleted keys left out)."""
     return ops.visible_rows(versioned.read_current(spark, table_root))
 
 
@@ -131,10 +135,12 @@ def merge_feed_into_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sending source: events, those more than 30 days late, their share and the largest lag."""
     return ops.feed_lateness(tables.read_feed(spark, folder))
 
 
 def feed_source_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sending source: invalid events by reason and valid events later superseded."""
     return ops.source_quality(tables.read_feed(spark, folder))
 
 

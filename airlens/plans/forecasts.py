@@ -85,10 +85,12 @@ def _dates(clean: DataFrame) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Index and one-hot slots of day, month and year for each daily-series date."""
     return features.calendar_features(_dates(cleaned(spark, folder)))
 
 
 def fourier_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Day of year and the yearly sin/cos regressors of each daily-series date."""
     return features.fourier_terms(_dates(cleaned(spark, folder)))
 
 
@@ -98,31 +100,38 @@ def _trees(spark: SparkSession, folder: str, model: str) -> DataFrame:
 
 
 def decision_tree_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Regression-tree forecast of each pollutant's national daily AQI from 2015, with errors."""
     return _trees(spark, folder, "decision_tree")
 
 
 def random_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest forecast of each pollutant's national daily AQI from 2015, with errors."""
     return _trees(spark, folder, "random_forest")
 
 
 def boosted_trees_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Gradient-boosted forecast of each pollutant's national daily AQI from 2015, with errors."""
     return _trees(spark, folder, "boosted_trees")
 
 
 def training_mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """The training-period mean as a constant forecast of the test years, with errors."""
     return evaluation.training_mean_forecast(national_series(cleaned(spark, folder)))
 
 
 def arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Fourier regression with ARIMA errors per pollutant, forecasting 2015-2016, with errors."""
     return arima.arima_forecast(national_series(cleaned(spark, folder)))
 
 
 def state_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The Fourier-regression ARIMA forecast fitted to every state's series in one job."""
     values = group_day_values(cleaned(spark, folder), ["state"])
     return arima.arima_forecast(values, ["state"])
 
 
 def site_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The Fourier-regression ARIMA forecast fitted to every site's series in one job."""
     values = site_series(cleaned(spark, folder)).drop("lines")
     return arima.arima_forecast(values, list(SITE_KEYS))
 
@@ -170,6 +179,7 @@ def model_forecasts(clean: DataFrame) -> DataFrame:
 
 
 def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
+    """Test actuals and predictions of the four models side by side, with each model's errors."""
     return model_forecasts(cleaned(spark, folder))
 
 

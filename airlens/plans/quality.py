@@ -113,6 +113,7 @@ LAND_USE_MEANS_SQL = with_clean(_MATCH + """
 
 
 def validate_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, malformed-date and non-numeric counts per analysis column of the delivery."""
     return quality.validate_raw_readings(raw(spark, folder))
 
 
@@ -125,6 +126,7 @@ def quarantine_bad_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """record_no values delivered on more than one line, with their copies."""
     return quality.duplicate_lines(raw(spark, folder))
 
 
@@ -136,38 +138,47 @@ def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_method_site_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Site-days reported on more than one distinct delivery line."""
     return quality.multi_method_site_days(raw(spark, folder))
 
 
 def site_city_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites whose lines carry more than one city label."""
     return quality.site_city_labels(raw(spark, folder))
 
 
 def coverage_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites, lines and distinct lines per state code and year of the raw delivery."""
     return quality.coverage_by_state_year(raw(spark, folder))
 
 
 def state_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """State names that differ from the official name of their state code."""
     return quality.state_name_conflicts(raw(spark, folder), tables.read_states(spark, folder))
 
 
 def approx_sites_per_state_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of reporting sites per state code and day."""
     return quality.approx_sites_per_state_day(raw(spark, folder))
 
 
 def unregistered_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting sites missing from the site registry."""
     return registry.unregistered_sites(raw(spark, folder), tables.read_sites(spark, folder))
 
 
 def silent_registry_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered sites that never appear in the readings."""
     return registry.silent_registry_sites(tables.read_sites(spark, folder), raw(spark, folder))
 
 
 def readings_with_site_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned reading with its registry id, position, land use and setting."""
     return registry.readings_with_site_attributes(cleaned(spark, folder), tables.read_sites(spark, folder))
 
 
 def land_use_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI per pollutant by land use and setting of registered sites."""
     return registry.land_use_means(cleaned(spark, folder), tables.read_sites(spark, folder))
 
 

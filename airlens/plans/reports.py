@@ -262,62 +262,77 @@ STATE_CORRELATION_SQL = with_clean(_corr_sql(("no2_aqi", "o3_aqi", "so2_aqi", "c
 
 
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """National daily mean AQI of each pollutant, ordered by date."""
     return summaries.daily_report(cleaned(spark, folder))
 
 
 def state_daily_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI of each pollutant per state and day."""
     return summaries.state_daily_means(cleaned(spark, folder))
 
 
 def state_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """States by mean AQI per pollutant, highest first."""
     return summaries.state_ranking(cleaned(spark, folder))
 
 
 def yearly_state_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI of each pollutant per state and year."""
     return summaries.yearly_state_means(cleaned(spark, folder))
 
 
 def monthly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean AQI of each pollutant per calendar month over all years and sites."""
     return summaries.monthly_profile(cleaned(spark, folder))
 
 
 def site_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily value of each site and pollutant, with the number of rows averaged."""
     return summaries.site_series(cleaned(spark, folder))
 
 
 def site_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Sites by mean AQI per pollutant, highest first, with their rank."""
     return summaries.site_ranking(cleaned(spark, folder))
 
 
 def region_daily_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean AQI of each pollutant per region of the state code list."""
     return summaries.region_daily_means(cleaned(spark, folder), tables.read_states(spark, folder))
 
 
 def band_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """State-days in each quality band per state and pollutant."""
     return bands.state_band_counts(cleaned(spark, folder))
 
 
 def state_band_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Band shares per state and pollutant, states without a Good day left out."""
     return bands.state_band_shares(cleaned(spark, folder))
 
 
 def state_band_shares_all_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Band shares per state and pollutant, every state kept."""
     return bands.state_band_shares(cleaned(spark, folder), keep_all_states=True)
 
 
 def national_band_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Band day counts and shares of the national daily means."""
     return bands.national_band_shares(cleaned(spark, folder))
 
 
 def county_band_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Band shares of county-days per county and pollutant."""
     return bands.county_band_shares(cleaned(spark, folder))
 
 
 def state_year_band_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Band shares of state-days per state, year and pollutant."""
     return bands.state_year_band_shares(cleaned(spark, folder))
 
 
 def top_state_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten worst state-days per state and pollutant."""
     return series.top_days(bands.group_day_values(cleaned(spark, folder), ["state"]), ["state"], k=10)
 
 
@@ -327,28 +342,34 @@ def national_series(clean: DataFrame) -> DataFrame:
 
 
 def trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Centred 365-position moving average of each pollutant's national daily series."""
     return series.trend(national_series(cleaned(spark, folder))).select("pollutant", "date", "trend")
 
 
 def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend, yearly seasonal component and residual of each national series."""
     return series.decompose(national_series(cleaned(spark, folder)))
 
 
 def state_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Centred 365-position moving average of every state's daily series."""
     values = bands.group_day_values(cleaned(spark, folder), ["state"])
     return series.trend(values, ["state"])
 
 
 def site_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Centred 365-position moving average of every site's daily series."""
     values = summaries.site_series(cleaned(spark, folder)).drop("lines")
     return series.trend(values, list(SITE_KEYS))
 
 
 def correlation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations of the ten numeric columns of the cleaned readings."""
     return correlation.correlation_report(cleaned(spark, folder))
 
 
 def state_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations of the four AQIs within each state."""
     return correlation.state_correlation(cleaned(spark, folder))
 
 
