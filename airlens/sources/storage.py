@@ -36,6 +36,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 # Text standing for null in written CSV, so an empty string stays an empty string.
 NULL_TOKEN = "\\N"
 
+# Header row, explicit null token, and no trimming: the CSV writer trims
+# leading and trailing spaces by default, which would change padded names.
+CSV_TEXT_OPTIONS = {
+    "header": True,
+    "nullValue": NULL_TOKEN,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write comma-separated text with a header into a new folder; fail if it exists.
@@ -46,7 +55,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("errorifexists").option("header", True).option("nullValue", NULL_TOKEN).csv(path)
+    (df.write.mode("errorifexists").options(**CSV_TEXT_OPTIONS).csv(path))
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
@@ -63,8 +72,7 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned readings written by write_csv, bound by header name and typed."""
-    text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("nullValue", NULL_TOKEN).csv(path))
+    text = spark.read.options(**CSV_TEXT_OPTIONS).option("inferSchema", False).csv(path)
     typed = []
     for field in CLEAN_SCHEMA.split(","):
         name, kind = field.split()

@@ -24,7 +24,8 @@ def test_csv_round_trip_keeps_text_and_refuses_second_write(spark):
     # Invented place names with commas, quotes and accents, made up for the test.
     rows = [('Nörth, "Land"', "04", "Lake", "013", 'Säo "City", East', "0001",
              dt.date(2013, 4, 5), 31.0, None, 3.0, 6.0, 2013, 4, 5),
-            ("Plain", "05", "Hill", "001", "", "0002", None, None, 40.0, None, 1.0, 2013, 2, 30)]
+            ("Plain", "05", "Hill", "001", "", "0002", None, None, 40.0, None, 1.0, 2013, 2, 30),
+            ("Padded ", "06", " Vale", "002", "  Two  Spaces ", "0003", None, 1.0, 2.0, 3.0, 4.0, 2014, 1, 1)]
     clean = spark.createDataFrame(rows, CLEAN_SCHEMA)
     path = _new_path("clean_csv")
     storage.write_csv(clean, path)
