@@ -83,3 +83,22 @@ def test_applying_a_feed_twice_changes_nothing_and_later_feeds_stack(spark, smal
     whole = feed.merge_latest(
         feed.site_day_readings(raw).drop("lines"), feed.latest_events(feed.normalize_feed(events)))
     assert stacked.exceptAll(whole).count() == 0 and whole.exceptAll(stacked).count() == 0
+
+
+def test_csv_delivery_binds_columns_by_header_name(spark):
+    from airlens.sources.tables import load_raw_readings, read_raw
+
+    # Invented delivery lines, made up for the test; columns reordered, one extra.
+    header = ("co_aqi", "extra", "state", "record_no", "state_code", "county", "county_code",
+              "city", "site_num", "date_local", "no2_aqi", "o3_aqi", "so2_aqi")
+    rows = [(" 6", "x", "Northland ", "1", "06", "Lake", "013", "Fairview", "0042", "2013-04-05", " 31", "31.0", "n/a"),
+            ("7", "y", "Südland", "2", "07", "Hill", "001", "Ville, Nord", "0001", "04/05/2013", "30", "", "2")]
+    path = _new_path("delivery.csv")
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in header)).write.options(
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    got = {r.record_no: r for r in load_raw_readings(read_raw(spark, path)).collect()}
+    first, second = got[1], got[2]
+    assert (first.state, first.state_code, first.site_num, first.co_aqi, first.no2_aqi, first.so2_aqi) == (
+        "Northland ", "06", "0042", " 6", " 31", "n/a")
+    assert (second.city, second.date_local, second.state) == ("Ville, Nord", "04/05/2013", "Südland")
+    assert list(load_raw_readings(read_raw(spark, path)).columns)[:3] == ["record_no", "state", "state_code"]
