@@ -20,9 +20,12 @@ def test_scan_reads_only_analysis_columns_and_pushes_null_checks(spark, small):
     assert "PushedFilters: [IsNotNull(site_num)" in plan
 
 
-def test_site_day_table_shuffles_raw_lines_once(spark, small):
+def test_site_day_table_drops_copies_before_shuffling(spark, small):
     plan = plan_of(feed.site_day_readings(read_readings(spark, small)))
-    assert plan.count("Exchange hashpartitioning") == 1
+    lines = plan.split("\n")
+    first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    below = "\n".join(lines[first_exchange + 1:])
+    assert "HashAggregate" in below and "record_no" in below
 
 
 def test_decomposition_windows_share_one_series_exchange(spark, small):
