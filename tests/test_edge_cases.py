@@ -142,3 +142,12 @@ def test_global_row_number_matches_window_row_number(spark):
     w = Window.partitionBy("grp").orderBy(*order)
     want = {(r.grp, r.k): r.rank for r in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_band_applies_to_the_state_day_mean_not_to_readings(spark):
+    rows = years(2010, 2016, site="0001", no2="20")
+    rows.append(line(site="0001", date="2016-06-01", no2="80", record_no="2"))
+    clean = cleaning.clean_readings(raw_df(spark, rows))
+    counts = {r.pollutant: r for r in bands.state_band_counts(clean).collect()}["NO2"]
+    # Six days at 20 and one day with readings 20 and 80: its mean, 50, is Moderate.
+    assert (counts.good_days, counts.moderate_days, counts.total_days) == (6, 1, 7)
