@@ -187,10 +187,11 @@ def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Training actuals, test actuals and predictions of each model on one axis."""
     clean = cleaned(spark, folder)
     scored = model_forecasts(clean)
-    models = scored.select("model", "pollutant").distinct()
     train = national_series(clean).where(F.year("date") <= 2014)
-    train_rows = models.join(train, "pollutant").select(
-        "model", "pollutant", "date", F.lit("train").alias("segment"), "value")
+    train_rows = reduce(DataFrame.unionByName, [
+        train.select(F.lit(m).alias("model"), "pollutant", "date", F.lit("train").alias("segment"), "value")
+        for m in MODELS
+    ]).join(scored.select("model", "pollutant").distinct(), ["model", "pollutant"], "left_semi")
     test_rows = scored.select("model", "pollutant", "date", F.lit("test").alias("segment"),
                               F.col("actual").alias("value"))
     predicted = scored.select("model", "pollutant", "date", F.lit("predicted").alias("segment"),
