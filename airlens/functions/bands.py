@@ -14,6 +14,7 @@ BAND_NAMES = ("good", "moderate", "unhealthy", "bad")
 
 
 def band_conditions(value: Column, edges=BAND_EDGES) -> dict:
+    """Boolean condition of each band for a value column."""
     lo, mid, hi = edges
     return {
         "good": value < lo,

@@ -26,6 +26,7 @@ def parse_date(c) -> Column:
 
 
 def is_valid_date(c) -> Column:
+    """True when the text is a valid yyyy-MM-dd date."""
     return parse_date(c).isNotNull()
 
 

@@ -34,6 +34,7 @@ def band_shares(counts: DataFrame, keys=("state",)) -> DataFrame:
 
 
 def state_band_counts(clean: DataFrame) -> DataFrame:
+    """Band day counts per state and pollutant, with total_days."""
     return band_day_counts(group_day_values(clean, ["state"]), ["state"]).select(
         "pollutant", "state", *[f"{b}_days" for b in BAND_NAMES], "total_days"
     )
@@ -56,6 +57,7 @@ def state_band_shares(clean: DataFrame, keep_all_states: bool = False) -> DataFr
 
 
 def national_band_shares(clean: DataFrame) -> DataFrame:
+    """Band day counts and shares of the national daily means per pollutant."""
     counts = band_day_counts(group_day_values(clean, []), [])
     return counts.withColumns(band_share_columns(F.col("total_days"))).select(
         "pollutant", *[f"{b}_days" for b in BAND_NAMES], *[f"{b}_pct" for b in BAND_NAMES]
@@ -63,11 +65,13 @@ def national_band_shares(clean: DataFrame) -> DataFrame:
 
 
 def county_band_shares(clean: DataFrame) -> DataFrame:
+    """Band shares of (state, county)-days per pollutant."""
     keys = ["state", "county"]
     return band_shares(band_day_counts(group_day_values(clean, keys), keys), keys)
 
 
 def state_year_band_shares(clean: DataFrame) -> DataFrame:
+    """Band shares of state-days per state, year and pollutant."""
     values = group_day_values(clean, ["state"]).withColumn("year", F.year("date"))
     keys = ["state", "year"]
     return band_shares(band_day_counts(values, keys), keys)

@@ -35,10 +35,12 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 
 def with_date_parts(df: DataFrame) -> DataFrame:
+    """Add year, month and day sliced from the date text."""
     return df.withColumns(date_parts(F.col("date_local")))
 
 
 def since_year(df: DataFrame, min_year: int = 2010) -> DataFrame:
+    """Keep lines whose year is at least `min_year`."""
     return df.where(F.col("year") >= F.lit(min_year))
 
 

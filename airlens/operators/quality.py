@@ -47,11 +47,13 @@ def with_quarantine_reason(raw: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:
+    """(record_no, reason, bad_value) of every malformed line, repeats kept."""
     routed = with_quarantine_reason(raw)
     return routed.where(F.col("reason").isNotNull()).select("record_no", "reason", "bad_value")
 
 
 def accepted_lines(raw: DataFrame) -> DataFrame:
+    """The lines with no malformed field, unchanged."""
     routed = with_quarantine_reason(raw)
     return routed.where(F.col("reason").isNull()).drop("reason", "bad_value")
 

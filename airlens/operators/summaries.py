@@ -47,6 +47,7 @@ def state_ranking(clean: DataFrame) -> DataFrame:
 
 
 def yearly_state_means(clean: DataFrame) -> DataFrame:
+    """Mean AQI and value count per pollutant, state and year."""
     return grouped_means(clean, ["state", "year"]).select(
         "pollutant", "state", "year", "mean_aqi", "values"
     )
@@ -91,6 +92,7 @@ def site_series(clean: DataFrame) -> DataFrame:
 
 
 def state_daily_means(clean: DataFrame) -> DataFrame:
+    """Mean AQI of each pollutant per state and day."""
     return daily_means(clean, ["state"]).select("state", "date", *MEASURES)
 
 

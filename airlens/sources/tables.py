@@ -18,10 +18,12 @@ STATES = "state_areas"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named Parquet table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A named Parquet table of a folder."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -42,6 +44,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings delivery of a folder, analysis columns as text."""
     return read_raw(spark, table_path(folder, READINGS))
 
 
@@ -62,12 +65,15 @@ def raw_columns(raw: DataFrame) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The correction feed of a folder."""
     return read_table(spark, folder, FEED)
 
 
 def read_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The site registry of a folder."""
     return read_table(spark, folder, SITES)
 
 
 def read_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The state code list of a folder."""
     return read_table(spark, folder, STATES)

@@ -19,6 +19,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, root: str) -> list:
+    """Version numbers under root whose write finished, ascending."""
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -33,15 +34,18 @@ def committed_versions(spark: SparkSession, root: str) -> list:
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one version of a table."""
     return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
 
 
 def current_version(spark: SparkSession, root: str):
+    """The highest committed version, or None."""
     versions = committed_versions(spark, root)
     return versions[-1] if versions else None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the highest committed version."""
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
