@@ -6,10 +6,10 @@ returns one small row per document, piece or vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import mixing, packing, token_files
+from airlens.llm import language, mixing, packing, token_files, toxicity
 from airlens.llm.encoding import tokenizer_file
 from airlens.sources.storage import new_run_folder
 
@@ -38,3 +38,35 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(documents(spark, folder))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """The fold a document belongs to, by the CRC-32 of its id as text."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from four of five folds: doc_id, held_out, score, predicted."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 5) != 0)
+    return toxicity_of(docs, labels, docs.where(fold("doc_id", 5) != 0)).select(
+        "doc_id",
+        F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_of(docs: DataFrame, labels: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """Scores of `docs` by a model of the documents marked toxic in `labels` against `unlabelled` ones."""
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    marked = unlabelled.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    return toxicity.score_documents(docs, toxicity.learn(marked, unlabelled, prior))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all documents, learned from three of four folds: doc_id, held_out, lang_pred, score."""
+    docs = documents(spark, folder)
+    model = language.learn(docs.where(fold("doc_id", 4) != 2))
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out")
+    return language.predict_documents(docs, model).select("doc_id", held_out, "lang_pred", "score")

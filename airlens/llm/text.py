@@ -49,11 +49,13 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a text column, A-Z in lower case, and where each text begins; nulls are empty."""
-    column = column.fill_null("").cast(pa.large_binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return _LOWER[data], offsets - offsets[0]
+    """All texts as one array of bytes, A-Z in lower case, with a line break before, between and after them.
+
+    Also returns where each text begins and, as a last entry, where the next one would. Nulls are empty.
+    """
+    texts = column.fill_null("").cast(pa.large_binary()).to_pylist()
+    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
+    return _LOWER[data], np.cumsum([1, *(len(t) + 1 for t in texts)])
 
 
 @cache
@@ -64,19 +66,24 @@ def _powers(inverse: bool, bits: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, the same wherever the bytes stand.
+class SpanHashes:
+    """64-bit hashes of any spans of an array of bytes, equal for equal bytes wherever they stand.
 
-    Sums over a span of byte times power of position come from one running sum;
-    multiplying by the inverse power of the start removes the position.
+    A running sum of byte times power of position gives every span's sum by one
+    subtraction; multiplying by the inverse power of its start removes the position.
     """
-    bits = max(16, int(len(data)).bit_length())
-    running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(False, bits)[: len(data)], out=running[1:])
-    found = (running[ends] - running[starts]) * _powers(True, bits)[starts]
-    found ^= found >> np.uint64(32)
-    found *= np.uint64(0xD6E8FEB86659FD93)
-    return found ^ (found >> np.uint64(32))
+
+    def __init__(self, data: np.ndarray):
+        self.bits = max(16, len(data).bit_length())
+        self.running = np.zeros(len(data) + 1, np.uint64)
+        terms = (data.astype(np.uint64) + np.uint64(1)) * _powers(False, self.bits)[: len(data)]
+        np.cumsum(terms, out=self.running[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        found = (self.running[ends] - self.running[starts]) * _powers(True, self.bits)[starts]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0xD6E8FEB86659FD93)
+        return found ^ (found >> np.uint64(32))
 
 
 class Words:
@@ -84,17 +91,9 @@ class Words:
 
     def __init__(self, column: pa.Array, member: np.ndarray):
         self.data, self.offsets = utf8(column)
-        inside = np.zeros(len(self.data) + 2, bool)
-        inside[1:-1] = member[self.data]
-        edge = inside[1:] != inside[:-1]
-        # A text's end also ends a word that the next text's first character would continue.
-        joints = self.offsets[1:-1]
-        joints = np.unique(joints[inside[joints] & inside[joints + 1]])
-        flips = np.flatnonzero(edge)
-        self.starts, self.ends = flips[::2], flips[1::2]
-        if len(joints):
-            self.starts = np.sort(np.concatenate([self.starts, joints]))
-            self.ends = np.sort(np.concatenate([self.ends, joints]))
+        inside = member[self.data]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
         self.first = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.first)
 
@@ -107,7 +106,7 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(self.data, self.starts, self.ends)
+        return SpanHashes(self.data).of(self.starts, self.ends)
 
 
 def sum_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
