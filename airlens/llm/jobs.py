@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import language, mixing, packing, token_files, toxicity
+from airlens.llm import language, mixing, notices, packing, token_files, toxicity
 from airlens.llm.encoding import tokenizer_file
 from airlens.sources.storage import new_run_folder
 
@@ -70,3 +70,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn(docs.where(fold("doc_id", 4) != 2))
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out")
     return language.predict_documents(docs, model).select("doc_id", held_out, "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of all documents: exact base phrases counted and placed, and all labels found."""
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda n: n["label"]))), ",")
+
+    exact = [F.struct(F.lit(phrase).alias("phrase"), F.lit(0).cast("long").alias("errors")) for phrase, _ in notices.BASE]
+    found = notices.find_notices(documents(spark, folder)).withColumn(
+        "base",
+        F.filter("notices", lambda n: F.array_contains(F.array(*exact), F.struct(n["phrase"], n["errors"]))),
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.transform("base", lambda n: n["word"])).alias("first_word"),
+        F.array_max(F.transform("base", lambda n: n["word"])).alias("last_word"),
+        labels(F.col("base")).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["likeness"])), F.lit(0.0)).alias("score"),
+    )
