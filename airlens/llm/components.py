@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +50,16 @@ def _link_smaller(edges: DataFrame) -> DataFrame:
     near = edges.join(lowest, "a")
     moved = near.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(lowest.select("a", "low")).distinct()
+
+
+def join_groups(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after linking positions a and b: each position's label is the lowest position of its group."""
+    while True:
+        low = np.minimum(label[a], label[b])
+        before = label.copy()
+        np.minimum.at(label, before[a], low)
+        np.minimum.at(label, before[b], low)
+        while (shorter := label[label]).tobytes() != label.tobytes():
+            label = shorter
+        if (label[a] == label[b]).all():
+            return label

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import language, mixing, notices, packing, token_files, toxicity
+from airlens.llm import language, mixing, notices, packing, simhash, token_files, toxicity, vectors
 from airlens.llm.encoding import tokenizer_file
 from airlens.sources.storage import new_run_folder
 
@@ -93,3 +93,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(F.transform("notices", lambda n: n["likeness"])), F.lit(0.0)).alias("score"),
     )
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings of equal labels: vec_id, n_links, component_id, kept."""
+    return vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents and their near-duplicate groups: doc_id, fingerprint, component_id."""
+    found = simhash.near_duplicates(documents(spark, folder), shingle=3, distance=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

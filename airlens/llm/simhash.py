@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from airlens.llm.components import connected_components
+from airlens.llm.components import connected_components, join_groups
 from airlens.sources.storage import new_run_folder
 
 HASH_SEED = 42
@@ -115,25 +115,12 @@ def _links(rows: np.ndarray, distance: int) -> pa.RecordBatch:
         if len(near):
             found_a.append(fps[near])
             found_b.append(fps[near + step])
-            label = _join(label, near, near + step)
+            label = join_groups(label, near, near + step)
         step += 1
     a, b = np.concatenate(found_a), np.concatenate(found_b)
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Labels after linking positions a and b: each position's label is the lowest position of its group."""
-    while True:
-        low = np.minimum(label[a], label[b])
-        before = label.copy()
-        np.minimum.at(label, before[a], low)
-        np.minimum.at(label, before[b], low)
-        while (shorter := label[label]).tobytes() != label.tobytes():
-            label = shorter
-        if (label[a] == label[b]).all():
-            return label
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """doc_id, fp (signed 64-bit fingerprint) and component_id for every row of `docs`.
 
