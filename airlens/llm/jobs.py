@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import language, mixing, notices, packing, simhash, token_files, toxicity, vectors
+from airlens.llm import language, lattice, mixing, notices, packing, simhash, token_files, toxicity, vectors
 from airlens.llm.encoding import tokenizer_file
 from airlens.sources.storage import new_run_folder
 
@@ -104,3 +104,12 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints of all documents and their near-duplicate groups: doc_id, fingerprint, component_id."""
     found = simhash.near_duplicates(documents(spark, folder), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and subword model scores of all documents, learned from four of five folds."""
+    scores = lattice.score_documents(
+        documents(spark, folder), fold("doc_id", 5) != 1, tokenizer_file("piece_bpe_32k.model")
+    )
+    held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False)).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
