@@ -49,7 +49,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learned from four of five folds: doc_id, held_out, score, predicted."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 5) != 0)
-    return toxicity_of(docs, labels, docs.where(fold("doc_id", 5) != 0)).select(
+    model = toxicity_model(docs.where(fold("doc_id", 5) != 0), labels)
+    return docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("score")).select(
         "doc_id",
         F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
         "score",
@@ -57,11 +58,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def toxicity_of(docs: DataFrame, labels: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """Scores of `docs` by a model of the documents marked toxic in `labels` against `unlabelled` ones."""
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model of the documents marked toxic in `labels` against all of `docs`."""
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    marked = unlabelled.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-    return toxicity.score_documents(docs, toxicity.learn(marked, unlabelled, prior))
+    marked = docs.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    return toxicity.learn(marked, docs, prior)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     model = language.learn(docs.where(fold("doc_id", 4) != 2))
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out")
-    return language.predict_documents(docs, model).select("doc_id", held_out, "lang_pred", "score")
+    found = docs.select("doc_id", language.language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", held_out, "found.lang_pred", "found.score")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

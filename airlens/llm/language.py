@@ -19,8 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from airlens.llm.text import SpanHashes, Words, byte_table, slices
 
@@ -231,18 +232,20 @@ def _fit(runs: list[bytes], labels: np.ndarray, languages: list[str], chain: int
     return LanguageModel(languages, table, probabilities(change))
 
 
-def predict_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred and score for every row of `docs`; only doc_id and text are read.
+def language(text: Column, model: LanguageModel) -> Column:
+    """A struct of lang_pred and score for a text column.
 
     Null texts and texts without a letter are `und` with score 0. The score of
     others is the share of their words that is in the predicted language.
     """
 
-    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                named, scores = model.predict(part["text"])
-                columns = [part["doc_id"], pa.array(named, pa.string()), pa.array(scores, pa.float64())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+    def predicted(texts: pa.Array) -> pa.Array:
+        names, scores = [], [np.empty(0)]
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+            named, shares = model.predict(part["text"])
+            names += named
+            scores.append(shares)
+        columns = [pa.array(names, pa.string()), pa.array(np.concatenate(scores), pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(predicted, "doc_id long, lang_pred string, score double")
+    return arrow_udf(predicted, "lang_pred string, score double")(text)

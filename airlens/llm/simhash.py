@@ -121,6 +121,20 @@ def _links(rows: np.ndarray, distance: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """doc_id, text_hash, fp, component_id and root (the group's name, never null) for every row."""
+    spark = docs.sparkSession
+    path = new_run_folder(spark, "simhash")
+    text = F.col("text")
+    docs.select("doc_id", F.xxhash64(text).alias("text_hash"), fingerprint(text, shingle).alias("fp")).write.parquet(path)
+    prints = spark.read.parquet(path)
+    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id"))
+    linked = connected_components(near_links(nodes.select("fp"), distance))
+    rooted = nodes.join(linked, nodes["fp"] == linked["node"], "left").withColumn("root", F.coalesce("root", "fp"))
+    lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return prints.join(rooted.join(lowest, "root").select("fp", "component_id", "root"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """doc_id, fp (signed 64-bit fingerprint) and component_id for every row of `docs`.
 
@@ -130,13 +144,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     each get a row; a null doc_id stays null and never names a component unless
     all its doc_ids are null. Columns other than doc_id and text are ignored.
     """
-    spark = docs.sparkSession
-    path = new_run_folder(spark, "simhash")
-    docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")).write.parquet(path)
-    prints = spark.read.parquet(path)
-    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id"))
-    linked = connected_components(near_links(nodes.select("fp"), distance))
-    rooted = nodes.join(linked, nodes["fp"] == linked["node"], "left").withColumn("root", F.coalesce("root", "fp"))
-    lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    names = rooted.join(lowest, "root").select("fp", "component_id")
-    return prints.join(names, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, shingle, distance).select("doc_id", "fp", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """`docs` with one row of each near-duplicate group: the one with the smallest doc_id.
+
+    Rows that share that doc_id are told apart by their text, and of equal rows one stays.
+    """
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("best")
+    kept = _grouped(docs, shingle, distance).groupBy("root").agg(best)
+    kept = kept.select(F.col("best.doc_id").alias("_kept"), F.col("best.text_hash").alias("_text"))
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_hash") == F.col("_text"))
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")

@@ -19,8 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from airlens.llm.text import ALPHANUMERIC, SpanHashes, Words, slices
 
@@ -144,13 +145,12 @@ def _fit(positive: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400
     return weights[:-1], float(weights[-1])
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id and score (0 to 1, higher: likelier toxic) for every row; only doc_id and text are read."""
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """Score of a text column, from 0 to 1: the higher, the likelier toxic."""
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                scores = pa.array(model.score(part["text"]), pa.float64())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], scores], ["doc_id", "score"])
+    def scored(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        scores = [model.score(part["text"]) for part in slices(batch, "text")]
+        return pa.array(np.concatenate([np.empty(0), *scores]), pa.float64())
 
-    return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")
+    return arrow_udf(scored, "double")(text)
