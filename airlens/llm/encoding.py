@@ -17,6 +17,7 @@ from collections.abc import Iterable
 from functools import cache
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+PUNCTUATION = ".,;:!?"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
@@ -29,6 +30,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # names of control tokens in a text are plain text
+        self.tokenizer.model._resize_cache(0)  # its own cache only slows down words that are all new
         self.remember = remember
         self.known: dict[str, bytes] = {}
         self.kept = 0
@@ -39,13 +41,22 @@ class WordEncoder:
         if self.kept > self.remember:
             self.known.clear()
             self.kept = 0
-        new = list(set().union(*cut) - self.known.keys())
-        if new:
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, encoded))
-            self.kept += sum(map(len, new))
+        self._learn(set().union(*cut) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new pieces. Punctuation after a letter is encoded apart, as the pre-tokenizers do."""
+        ends = {}
+        for piece in new:
+            stem = piece.rstrip(PUNCTUATION)
+            if len(stem) < len(piece) and stem[-1:].isalpha():
+                ends[piece] = stem, piece[len(stem) :]
+        whole = list(new.difference(ends).union(*ends.values()) - self.known.keys())
+        encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False) if whole else []
+        self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(whole, encoded))
+        self.known.update((piece, self.known[stem] + self.known[end]) for piece, (stem, end) in ends.items())
+        self.kept += sum(map(len, whole)) + sum(map(len, ends))
+
 
 @cache
 def encoder(path: str) -> WordEncoder:
