@@ -15,11 +15,18 @@ import re
 from array import array
 from collections.abc import Iterable
 from functools import cache
+from unicodedata import is_normalized
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Control characters at which str.split() would cut too, though they are no white space to a tokenizer.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 PUNCTUATION = ".,;:!?"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
+# Byte-level tokenizers write a byte as the character of that code where it is printable, else as the next one from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SYMBOLS = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)} - PRINTABLE))}
+
 
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, `remember` characters of pieces kept."""
@@ -31,19 +38,44 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # names of control tokens in a text are plain text
         self.tokenizer.model._resize_cache(0)  # its own cache only slows down words that are all new
+        probe = self.tokenizer.encode
+        self.drops_white = not probe("\n ", add_special_tokens=False).ids
+        self.drops_case = probe("A", add_special_tokens=False).ids == probe("a", add_special_tokens=False).ids
         self.remember = remember
         self.known: dict[str, bytes] = {}
         self.kept = 0
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, as bytes; a null text has none."""
-        cut = [PIECE.findall(text) if text else [] for text in texts]
+        cut = [self._pieces(text or "") for text in texts]
         if self.kept > self.remember:
             self.known.clear()
             self.kept = 0
         self._learn(set().union(*cut) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
+    def _pieces(self, text: str) -> list[str]:
+        """A text in pieces; where case or white space don't matter to the tokenizer, fewer distinct ones."""
+        if self.drops_case and text.isascii():
+            text = text.lower()
+        if self.drops_white and not SEPARATORS.search(text):
+            return text.split()
+        return PIECE.findall(text)
+
+    def _symbols(self, piece: str) -> str | None:
+        """A word of letters as the byte symbols that the model merges; None for anything the tokenizer must cut first."""
+        word = piece.removeprefix(" ")
+        if not word.isalpha() or not is_normalized("NFC", word):
+            return None
+        if self.drops_case:
+            if "\u03a3" in word:  # sigma is lower-cased by its place in the word
+                return None
+            word = word.lower()
+            if not word.isalpha():  # a few letters become two characters
+                return None
+        spaced = piece[0] == " " and not self.drops_white
+        return (" " * spaced + word).encode().decode("latin-1").translate(SYMBOLS)
+
     def _learn(self, new: set[str]) -> None:
         """Encode new pieces. Punctuation after a letter is encoded apart, as the pre-tokenizers do."""
         ends = {}
@@ -52,8 +84,14 @@ class WordEncoder:
             if len(stem) < len(piece) and stem[-1:].isalpha():
                 ends[piece] = stem, piece[len(stem) :]
         whole = list(new.difference(ends).union(*ends.values()) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False) if whole else []
-        self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(whole, encoded))
+        plain = {piece: self._symbols(piece) for piece in whole}
+        merge = self.tokenizer.model.tokenize
+        self.known.update(
+            (piece, array("I", [t.id for t in merge(word)]).tobytes()) for piece, word in plain.items() if word
+        )
+        rest = [piece for piece, word in plain.items() if not word]
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False) if rest else []
+        self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(rest, encoded))
         self.known.update((piece, self.known[stem] + self.known[end]) for piece, (stem, end) in ends.items())
         self.kept += sum(map(len, whole)) + sum(map(len, ends))
 

@@ -22,6 +22,8 @@ from airlens.llm.text import slices
 STRIPE_BYTES = 64 << 20
 ROW_GROUP = 1_000
 BLOOM_FALSE_POSITIVES = 0.01
+# Most files whose totals are sent to every task; beyond that the join shuffles.
+BROADCAST_FILES = 100_000
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
@@ -76,6 +78,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
     before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    if len(stored.inputFiles()) <= BROADCAST_FILES:
+        totals = F.broadcast(totals)
     return stored.join(totals, "file").select(
         "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "tokens"
     )
