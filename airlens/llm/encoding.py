@@ -81,7 +81,7 @@ class WordEncoder:
         ends = {}
         for piece in new:
             stem = piece.rstrip(PUNCTUATION)
-            if len(stem) < len(piece) and stem[-1:].isalpha():
+            if len(stem) < len(piece) and stem[-1:].lower().isalpha():
                 ends[piece] = stem, piece[len(stem) :]
         whole = list(new.difference(ends).union(*ends.values()) - self.known.keys())
         plain = {piece: self._symbols(piece) for piece in whole}
