@@ -1,117 +1,47 @@
-"""Pearson correlation matrices, pairwise-complete, in one pass over the rows.
+"""Pearson correlation matrices, pairwise-complete, in one aggregate over the rows.
 
-Each task reduces its rows to co-moments per column pair (count, means,
-sums of squared and cross deviations over the rows where both columns are
-non-null) with NumPy inside mapInPandas. Spark then merges those partial
-moments per (keys, pair) with the parallel-variance formula (Chan, Golub
-and LeVeque), so the shuffle carries a few rows per task and pair, and
-skewed groups cost nothing extra. r = Sxy / sqrt(Sxx * Syy), null when
-fewer than two rows pair up or either column is constant over them.
+Spark keeps the sums of squared and cross deviations of each column pair over
+the rows where both have a value, and combines them on each task before the
+shuffle. A pair with fewer than two rows or a constant column has no correlation.
 """
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.parsing import parse_number
 from airlens.schema import AQI_COLUMNS
 
-# The per-partition reducer runs in Python workers; shipping this module by
-# value lets it run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The ten numeric columns of the cleaned readings, codes read as numbers.
 NUMERIC_COLUMNS = (
     "state_code", "county_code", "site_num", "no2_aqi", "o3_aqi", "so2_aqi",
     "co_aqi", "year", "month", "day",
 )
 
-_MOMENTS = "i int, j int, n long, ma double, mb double, saa double, sbb double, sab double"
-
-
-def pair_moments(values: np.ndarray):
-    """(i, j, n, mean_a, mean_b, Saa, Sbb, Sab) for every pair i <= j of the columns."""
-    valid = ~np.isnan(values)
-    rows = []
-    k = values.shape[1]
-    for i in range(k):
-        for j in range(i, k):
-            m = valid[:, i] & valid[:, j]
-            n = int(m.sum())
-            if n == 0:
-                rows.append((i, j, 0, 0.0, 0.0, 0.0, 0.0, 0.0))
-                continue
-            a, b = values[m, i], values[m, j]
-            ma, mb = float(a.mean()), float(b.mean())
-            da, db = a - ma, b - mb
-            rows.append((i, j, n, ma, mb, float(da @ da), float(db @ db), float(da @ db)))
-    return rows
-
-
-def _partials(df: DataFrame, cols, keys) -> DataFrame:
-    key_schema = "".join(f"{k} {df.schema[k].dataType.simpleString()}, " for k in keys)
-    names = ["i", "j", "n", "ma", "mb", "saa", "sbb", "sab"]
-
-    def reduce_batches(batches):
-        seen = False
-        for pdf in batches:
-            seen = True
-            groups = pdf.groupby(list(keys), sort=False, dropna=False) if keys else [((), pdf)]
-            rows = []
-            for key, g in groups:
-                key = key if isinstance(key, tuple) else (key,)
-                values = g[list(cols)].to_numpy(dtype=float, na_value=np.nan)
-                rows += [tuple(key) + r for r in pair_moments(values)]
-            yield pd.DataFrame(rows, columns=[*keys, *names])
-        if not seen and not keys:
-            # An empty task still reports every pair, so the matrix is always complete.
-            empty = np.zeros((0, len(cols)))
-            yield pd.DataFrame(pair_moments(empty), columns=names)
-
-    return df.select(*keys, *[F.col(c).cast("double") for c in cols]).mapInPandas(
-        reduce_batches, key_schema + _MOMENTS)
-
-
-def _merge(parts: DataFrame, keys) -> DataFrame:
-    """Combine partial moments of each (keys, pair) exactly, whatever the split into tasks."""
-    w = Window.partitionBy(*keys, "i", "j")
-    total = F.sum("n").over(w)
-    parts = parts.withColumns({
-        "_n": total,
-        "_ma": F.try_divide(F.sum(F.col("n") * F.col("ma")).over(w), total),
-        "_mb": F.try_divide(F.sum(F.col("n") * F.col("mb")).over(w), total),
-    })
-    da, db = F.col("ma") - F.col("_ma"), F.col("mb") - F.col("_mb")
-    n = F.col("n")
-    return parts.groupBy(*keys, "i", "j").agg(
-        F.sum("n").alias("n"),
-        F.sum(F.col("saa") + n * da * da).alias("saa"),
-        F.sum(F.col("sbb") + n * db * db).alias("sbb"),
-        F.sum(F.col("sab") + n * da * db).alias("sab"),
-    )
-
 
 def correlation_matrix(df: DataFrame, cols, keys=()) -> DataFrame:
-    """(keys, col_a, col_b, corr) for every ordered pair, a column with itself included."""
+    """(keys, col_a, col_b, corr) for every ordered pair, a column with itself included.
+
+    Without keys the matrix is complete even for an empty table.
+    """
     cols, keys = list(cols), list(keys)
-    merged = _merge(_partials(df, cols, keys), keys)
-    defined = (F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0)
-    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb"))))
-    corr = F.when(defined, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(r))
-    names = F.array(*[F.lit(c) for c in cols])
-    pairs = F.when(
-        F.col("i") == F.col("j"),
-        F.array(F.struct(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"))),
-    ).otherwise(F.array(
-        F.struct(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b")),
-        F.struct(names[F.col("j")].alias("col_a"), names[F.col("i")].alias("col_b")),
-    ))
-    return merged.select(*keys, F.explode(pairs).alias("_p"), corr.alias("corr")).select(
-        *keys, "_p.col_a", "_p.col_b", "corr")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    numbers = df.select(*keys, *[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)])
+    sums = []
+    for i, j in pairs:
+        # Deviations over the rows where both columns have a value.
+        columns = F.col(f"_{i}"), F.col(f"_{j}")
+        sums += [F.regr_sxy(*columns).alias(f"xy_{i}_{j}"), F.regr_syy(*columns).alias(f"xx_{i}_{j}"),
+                 F.regr_sxx(*columns).alias(f"yy_{i}_{j}")]
+    found = numbers.groupBy(*keys).agg(*sums)
+
+    def entry(i, j):
+        xy, xx, yy = (F.col(f"{s}_{min(i, j)}_{max(i, j)}") for s in ("xy", "xx", "yy"))
+        r = F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), xy / F.sqrt(xx) / F.sqrt(yy)))
+        defined = (xx > 0) & (yy > 0)  # so there are two rows at least
+        return F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.when(defined, r).alias("corr"))
+
+    entries = [entry(i, j) for i in range(len(cols)) for j in range(len(cols))]
+    return found.select(*keys, F.explode(F.array(*entries)).alias("_p")).select(*keys, "_p.*")
 
 
 def correlation_report(clean: DataFrame) -> DataFrame:

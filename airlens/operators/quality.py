@@ -59,15 +59,12 @@ def accepted_lines(raw: DataFrame) -> DataFrame:
 
 
 def route_lines(raw: DataFrame, path: str) -> None:
-    """Write every line once, under `route=accepted` or `route=quarantine` of one table.
+    """Write malformed lines with their reason to `path`/quarantine and all others, unchanged, to `path`/accepted.
 
-    One scan and one write: the route is a partition column, so both outputs
-    come from the same pass over the delivery.
+    Neither folder may exist yet.
     """
-    routed = with_quarantine_reason(raw).withColumn(
-        "route", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
-    )
-    routed.write.mode("errorifexists").partitionBy("route").parquet(path)
+    quarantined_lines(raw).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    accepted_lines(raw).write.mode("errorifexists").parquet(f"{path}/accepted")
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
@@ -112,20 +109,48 @@ def coverage_by_state_year(raw: DataFrame) -> DataFrame:
 def state_name_conflicts(raw: DataFrame, states: DataFrame) -> DataFrame:
     """(state_code, state) pairs whose name differs from the code list, or whose code is unknown.
 
-    The code list is a fixed-size table, so the join broadcasts it after the
-    pairs are counted.
+    Pairs are counted first, so the join meets few rows.
     """
     pairs = raw.groupBy("state_code", "state").agg(F.count("*").alias("lines"))
-    names = F.broadcast(states.select("state_code", F.col("state_name").alias("canonical")))
+    names = states.select("state_code", F.col("state_name").alias("canonical"))
     joined = pairs.join(names, "state_code", "left")
     return joined.where(
         F.col("canonical").isNull() | (F.col("canonical") != F.col("state"))
     ).select("state_code", "state", "canonical", "lines")
 
 
-def approx_sites_per_state_day(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_sites_per_state_day(raw: DataFrame, rsd: float = 0.025) -> DataFrame:
     """Estimated distinct (county_code, site_num) per state code and valid date (HyperLogLog++)."""
     dated = raw.withColumn("date", parse_date("date_local")).where(F.col("date").isNotNull())
     site = F.concat_ws("\u0001", "county_code", "site_num")
     counts = dated.groupBy("state_code", "date").agg(F.approx_count_distinct(site, rsd).alias("sites"))
     return counts.withColumn("sites", F.greatest(F.col("sites"), F.lit(1)).cast("bigint"))
+
+
+# A decimal number with an optional exponent.
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def numeric_columns(df: DataFrame) -> DataFrame:
+    """Per column of `df`: lines missing a value, lines with a number, other lines, and whether it is numeric.
+
+    Null, NaN and the texts '' and 'n/a' (spaces aside) are missing. One aggregate
+    over the lines gives all columns.
+    """
+    counts, found = [], []
+    for k, (name, kind) in enumerate(df.dtypes):
+        column = F.col(f"`{name}`")
+        numeric = kind in ("tinyint", "smallint", "int", "bigint", "float", "double") or kind.startswith("decimal")
+        text = F.trim(column.cast("string")) if kind == "string" else None
+        missing = column.isNull()
+        if kind in ("float", "double"):
+            missing |= F.isnan(column)
+        if text is not None:
+            missing |= text.isin("", "n/a")
+        number = text.rlike(NUMERIC_TEXT) if text is not None else F.lit(numeric)
+        counts += [F.count_if(missing).alias(f"m{k}"), F.count_if(~missing & number).alias(f"n{k}")]
+        m, n = F.col(f"m{k}"), F.col(f"n{k}")
+        other = F.col("lines") - m - n
+        found.append(F.struct(F.lit(name).alias("column"), m.alias("missing"), n.alias("numbers"), other.alias("other"),
+                              ((n > 0) & (other == 0)).alias("is_numeric")))
+    return df.agg(F.count("*").alias("lines"), *counts).select(F.inline(F.array(*found)))

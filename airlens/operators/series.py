@@ -6,8 +6,8 @@ job. A series is bounded by the calendar, not by the data volume, so a
 partition never grows with the number of sites.
 
 The centred moving average uses positions, not calendar days: gaps are not
-filled. It is computed from a running sum (two lookups per row) instead of a
-365-row sliding frame, which keeps the cost linear in the series length.
+filled. Each position's window is summed by itself, so a huge value affects
+only the positions whose window holds it.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -29,24 +29,18 @@ def with_trend(series: DataFrame, keys=(), period: int = 365) -> DataFrame:
     keys = list(keys)
     w = _series_window(keys)
     h = period // 2
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = series.withColumns({
         "pos": F.row_number().over(w) - 1,
-        "_csum": F.sum("value").over(running),
+        "_sum": F.sum("value").over(w.rowsBetween(-h, h)),
         "_n": F.count("*").over(Window.partitionBy(*keys, "pollutant")),
     })
-    upper = F.lead("_csum", h).over(w)
-    lower = F.coalesce(F.lag("_csum", h + 1).over(w), F.lit(0.0))
-    window_sum = upper - lower
+    window_sum = F.col("_sum")
     if period % 2 == 0:
-        # Positions i-h .. i+h with the two end points at half weight.
-        upper = F.lead("_csum", h).over(w)
-        lower = F.coalesce(F.lag("_csum", h + 1).over(w), F.lit(0.0))
-        ends = F.lag("value", h).over(w) + F.lead("value", h).over(w)
-        window_sum = upper - lower - F.lit(0.5) * ends
+        # The two end points count half.
+        window_sum -= F.lit(0.5) * (F.lag("value", h).over(w) + F.lead("value", h).over(w))
     valid = (F.col("pos") >= h) & (F.col("pos") <= F.col("_n") - 1 - h) & (F.col("_n") >= 2 * period)
     trend = F.when(valid, window_sum / F.lit(float(period)))
-    return df.withColumn("trend", trend).drop("_csum", "_n")
+    return df.withColumn("trend", trend).drop("_sum", "_n")
 
 
 def trend(series: DataFrame, keys=(), period: int = 365) -> DataFrame:

@@ -97,11 +97,8 @@ def state_daily_means(clean: DataFrame) -> DataFrame:
 
 
 def region_daily_means(clean: DataFrame, states: DataFrame) -> DataFrame:
-    """Daily means per region of the state code list; unknown codes are left out.
-
-    The state list is a fixed-size reference table, so the join broadcasts it.
-    """
-    regions = F.broadcast(states.select("state_code", "region"))
+    """Daily means per region of the state code list; unknown codes are left out."""
+    regions = states.select("state_code", "region")
     joined = clean.join(regions, "state_code", "inner")
     return daily_means(joined, ["region"]).select("region", "date", *MEASURES)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import cleaning as ops
-from airlens.sources import tables
+from airlens.sources import storage, tables
 
 # Cleaned readings in DuckDB SQL: the same line rules, coverage rule and
 # semi-join as the Spark job. Later reference queries read it as `clean`.
@@ -97,13 +97,20 @@ def cleaned(spark: SparkSession, folder: str, min_year: int = 2010, required_yea
 
 
 def load_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivery's lines with record_no and the eleven analysis columns as text."""
-    return tables.load_raw_readings(raw(spark, folder))
+    """Store the delivery's lines, record_no and the eleven analysis columns as text, as a new table."""
+    path = storage.new_run_folder(spark, "raw_readings")
+    storage.write_parquet(tables.load_raw_readings(raw(spark, folder)), path)
+    return spark.read.parquet(path)
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned, typed readings: complete lines from 2010 on, of sites with exactly seven years."""
-    return cleaned(spark, folder)
+    """Cleaned, typed readings: complete lines from 2010 on, of sites with exactly seven years.
+
+    They are written as CSV with a header into a new folder and read back.
+    """
+    path = storage.new_run_folder(spark, "clean_readings")
+    storage.write_csv(cleaned(spark, folder), path)
+    return storage.read_clean_csv(spark, path)
 
 
 def site_year_coverage(spark: SparkSession, folder: str) -> DataFrame:

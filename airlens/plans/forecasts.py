@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators import arima, evaluation, features, trees
 from airlens.operators.bands import group_day_values
+from airlens.operators.reshape import wide_to_long
 from airlens.operators.summaries import daily_means, site_series
 from airlens.plans.cleaning import cleaned, with_clean
 from airlens.plans.reports import national_series
@@ -162,14 +163,20 @@ def arima_model_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def model_forecasts(clean: DataFrame) -> DataFrame:
-    """Test predictions of the four models, labelled by model.
+def stored_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The national daily means, stored once so that every model reads this small table and not the delivery."""
+    path = storage.new_run_folder(spark, "national_days")
+    storage.write_parquet(daily_means(cleaned(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def model_forecasts(days: DataFrame) -> DataFrame:
+    """Test predictions of the four models, labelled by model, from the national daily means.
 
     Each tree family fits its pollutants concurrently; the families run one
     after another, as more concurrent fits only queue on the scheduler.
     """
-    series = national_series(clean).cache()
-    dates = _dates(clean)
+    series, dates = wide_to_long(days), days.select("date")
     tree_models = ("decision_tree", "random_forest", "boosted_trees")
     parts = [trees.tree_forecast(series, m, dates=dates).withColumn("model", F.lit(m)) for m in tree_models]
     parts.append(arima.arima_forecast(series).select(
@@ -180,18 +187,16 @@ def model_forecasts(clean: DataFrame) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
     """Test actuals and predictions of the four models side by side, with each model's errors."""
-    return model_forecasts(cleaned(spark, folder))
+    return model_forecasts(stored_days(spark, folder))
 
 
 def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Training actuals, test actuals and predictions of each model on one axis."""
-    clean = cleaned(spark, folder)
-    scored = model_forecasts(clean)
-    train = national_series(clean).where(F.year("date") <= 2014)
-    train_rows = reduce(DataFrame.unionByName, [
-        train.select(F.lit(m).alias("model"), "pollutant", "date", F.lit("train").alias("segment"), "value")
-        for m in MODELS
-    ]).join(scored.select("model", "pollutant").distinct(), ["model", "pollutant"], "left_semi")
+    days = stored_days(spark, folder)
+    scored = model_forecasts(days)
+    train = wide_to_long(days).where(F.year("date") <= 2014)
+    models = F.explode(F.array(*map(F.lit, MODELS))).alias("model")
+    train_rows = train.select(models, "pollutant", "date", F.lit("train").alias("segment"), "value")
     test_rows = scored.select("model", "pollutant", "date", F.lit("test").alias("segment"),
                               F.col("actual").alias("value"))
     predicted = scored.select("model", "pollutant", "date", F.lit("predicted").alias("segment"),
@@ -201,10 +206,10 @@ def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Test errors of the four models and the training-mean yardstick, ranked per pollutant."""
-    clean = cleaned(spark, folder)
-    baseline = evaluation.training_mean_forecast(national_series(clean)).withColumn(
+    days = stored_days(spark, folder)
+    baseline = evaluation.training_mean_forecast(wide_to_long(days)).withColumn(
         "model", F.lit("training_mean"))
-    scored = model_forecasts(clean).unionByName(baseline.select(
+    scored = model_forecasts(days).unionByName(baseline.select(
         "model", "pollutant", "date", "actual", "prediction", "rmse", "mae"))
     summary = scored.groupBy("model", "pollutant").agg(
         F.count("prediction").alias("n_test"), F.first("rmse", ignorenulls=True).alias("rmse"),

@@ -117,12 +117,16 @@ def validate_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validate_raw_readings(raw(spark, folder))
 
 
+def numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the delivery hold numbers, with the lines that are missing, numbers and neither."""
+    return quality.numeric_columns(tables.read_table(spark, folder, tables.READINGS))
+
+
 def quarantine_bad_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Route every line to the accepted or quarantine part of one new table, and return the quarantine."""
+    """Store malformed lines and the accepted rest as two new tables, and return the malformed ones."""
     path = storage.new_run_folder(spark, "quarantine_bad_readings")
     quality.route_lines(raw_columns(raw(spark, folder)), path)
-    stored = spark.read.parquet(path)
-    return stored.where("route = 'quarantine'").select("record_no", "reason", "bad_value")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,6 +189,7 @@ def land_use_means(spark: SparkSession, folder: str) -> DataFrame:
 # Jobs of this module, by name.
 JOBS = (
     "validate_raw_readings",
+    "numeric_columns",
     "quarantine_bad_readings",
     "duplicate_lines",
     "dedupe_readings",

@@ -33,17 +33,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/airlens/{job}/{uuid.uuid4().hex}"
 
 
-# Text standing for null in written CSV, so an empty string stays an empty string.
-NULL_TOKEN = "\\N"
-
-# Header row, explicit null token, and no trimming: the CSV writer trims
-# leading and trailing spaces by default, which would change padded names.
-CSV_TEXT_OPTIONS = {
-    "header": True,
-    "nullValue": NULL_TOKEN,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Quotes inside quoted text are doubled, and spaces around text are kept. A null
+# is an empty field and an empty text a quoted one; the reader tells them apart
+# only if its own mark for null is a text that no field holds.
+CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ = CSV_WRITE | {"nullValue": "\0", "multiLine": True, "inferSchema": False}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -55,24 +49,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     if single_file:
         df = df.coalesce(1)
-    (df.write.mode("errorifexists").options(**CSV_TEXT_OPTIONS).csv(path))
-
-
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    """Cleaned readings stored as CSV (by write_csv) or Parquet, typed as the cleaned table."""
-    if path.rstrip("/").lower().endswith(".parquet"):
-        return spark.read.parquet(path)
-    return read_clean_csv(spark, path)
-
-
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV table whose numeric columns are recognised by sampling its text."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    (df.write.mode("errorifexists").options(**CSV_WRITE).csv(path))
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned readings written by write_csv, bound by header name and typed."""
-    text = spark.read.options(**CSV_TEXT_OPTIONS).option("inferSchema", False).csv(path)
+    text = spark.read.options(**CSV_READ).csv(path)
     typed = []
     for field in CLEAN_SCHEMA.split(","):
         name, kind = field.split()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.schema import RAW_COLUMNS, TEXT_COLUMNS
+from airlens.sources.storage import CSV_READ, exists
 
 READINGS = "aqi_readings"
 FEED = "aqi_feed"
@@ -27,15 +28,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def column_name(header: str) -> str:
+    """The column that a header names: lower case, with underscores for spaces; other headers stay."""
+    name = header.strip().lower().replace(" ", "_")
+    return name if name in RAW_COLUMNS else header
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw delivery at `path`, every analysis column as text.
 
     CSV is read with its header and no type inference, so codes keep their
-    leading zeros. Parquet columns are selected by name and the analysis
+    leading zeros; headers such as "State Code" or "NO2 AQI" are known too, and
+    quoted text may hold commas, quotes and line breaks. Parquet columns are selected by name and the analysis
     columns cast to text.
     """
     if path.rstrip("/").lower().endswith(".csv"):
-        df = spark.read.csv(path, header=True, inferSchema=False)
+        df = spark.read.options(**CSV_READ).csv(path)
+        df = df.toDF(*[column_name(c) for c in df.columns])
     else:
         df = spark.read.parquet(path)
     return df.withColumns(
@@ -44,8 +53,10 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings delivery of a folder, analysis columns as text."""
-    return read_raw(spark, table_path(folder, READINGS))
+    """The readings delivery of a folder, Parquet or else CSV, analysis columns as text."""
+    path = table_path(folder, READINGS)
+    delivered = f"{folder.rstrip('/')}/{READINGS}.csv"
+    return read_raw(spark, delivered if exists(spark, delivered) and not exists(spark, path) else path)
 
 
 def load_raw_readings(raw: DataFrame) -> DataFrame:

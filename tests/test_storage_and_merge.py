@@ -62,9 +62,10 @@ def test_every_line_is_routed_exactly_once(spark, odd):
     raw = raw_columns(read_readings(spark, odd))
     path = _new_path("routed")
     quality.route_lines(raw, path)
-    stored = spark.read.parquet(path)
-    assert stored.count() == raw.count()
-    assert stored.where("route = 'quarantine'").count() == quality.quarantined_lines(raw).count()
+    quarantine, accepted = (spark.read.parquet(f"{path}/{part}") for part in ("quarantine", "accepted"))
+    assert accepted.columns == raw.columns
+    assert quarantine.count() + accepted.count() == raw.count()
+    assert quarantine.count() == quality.quarantined_lines(raw).count() > 0
 
 
 def test_applying_a_feed_twice_changes_nothing_and_later_feeds_stack(spark, small):
