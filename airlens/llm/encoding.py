@@ -31,7 +31,7 @@ SYMBOLS = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)} - PRINTAB
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, `remember` characters of pieces kept."""
 
-    def __init__(self, path: str, remember: int = 8_000_000):
+    def __init__(self, path: str, remember: int = 10_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from tokenizers import Tokenizer
 
