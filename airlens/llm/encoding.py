@@ -51,7 +51,7 @@ class WordEncoder:
         if self.kept > self.remember:
             self.known.clear()
             self.kept = 0
-        self._learn(set().union(*cut) - self.known.keys())
+        self._learn(set().union(*cut).difference(self.known))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def _pieces(self, text: str) -> list[str]:
@@ -64,6 +64,8 @@ class WordEncoder:
 
     def _symbols(self, piece: str) -> str | None:
         """A word of letters as the byte symbols that the model merges; None for anything the tokenizer must cut first."""
+        if piece.isascii() and piece.isalpha():
+            return piece.lower() if self.drops_case else piece
         word = piece.removeprefix(" ")
         if not word.isalpha() or not is_normalized("NFC", word):
             return None
@@ -83,7 +85,7 @@ class WordEncoder:
             stem = piece.rstrip(PUNCTUATION)
             if len(stem) < len(piece) and stem[-1:].lower().isalpha():
                 ends[piece] = stem, piece[len(stem) :]
-        whole = list(new.difference(ends).union(*ends.values()) - self.known.keys())
+        whole = list(new.difference(ends).union(*ends.values()).difference(self.known))
         plain = {piece: self._symbols(piece) for piece in whole}
         merge = self.tokenizer.model.tokenize
         self.known.update(
