@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import feed as ops
+from airlens.operators import merge_table
 from airlens.plans.cleaning import raw
-from airlens.sources import storage, tables, versioned
+from airlens.sources import storage, tables
 
 _FEED = """
 , f AS (SELECT * FROM aqi_feed QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
@@ -104,34 +105,12 @@ def site_day_readings(spark: SparkSession, folder: str) -> DataFrame:
     return ops.site_day_readings(raw(spark, folder))
 
 
-def create_merge_table(base: DataFrame, table_root: str) -> int:
-    """Store a site-day base (keys, aqi) as version 0 of a merge table."""
-    return versioned.write_next(ops.as_merge_table(base), table_root, version=0)
-
-
-def apply_feed(spark: SparkSession, table_root: str, feed: DataFrame) -> int:
-    """Merge the latest events of `feed` into the versioned merge table at `table_root`.
-
-    Reads the current version, writes the merged rows as the next one and
-    returns its number. Applying the same feed again, or a later feed, keeps
-    for every key the newest event seen.
-    """
-    table = versioned.read_current(spark, table_root)
-    merged = ops.apply_events(table, ops.latest_events(ops.normalize_events(feed)))
-    return versioned.write_next(merged, table_root)
-
-
-def read_merged_readings(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current merged readings of a merge table (deleted keys left out)."""
-    return ops.visible_rows(versioned.read_current(spark, table_root))
-
-
 def merge_feed_into_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Store the site-day table as a new merge table, merge the feed into it, return the result."""
     root = storage.new_run_folder(spark, "merged_readings")
-    create_merge_table(ops.site_day_readings(raw(spark, folder)).drop("lines"), root)
-    apply_feed(spark, root, tables.read_feed(spark, folder))
-    return read_merged_readings(spark, root)
+    merge_table.create(ops.site_day_readings(raw(spark, folder)).drop("lines"), root)
+    merge_table.apply_feed(spark, root, tables.read_feed(spark, folder))
+    return merge_table.read(spark, root)
 
 
 def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:

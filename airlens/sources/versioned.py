@@ -18,19 +18,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list:
-    """Version numbers under root whose write finished, ascending."""
-    fs, hroot, jvm = _fs(spark, root)
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list:
+    """Numbers of the subfolders of root named prefix and number, ascending."""
+    fs, hroot, _ = _fs(spark, root)
     if not fs.exists(hroot):
         return []
-    versions = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
+    names = [status.getPath().getName() for status in fs.listStatus(hroot) if status.isDirectory()]
+    return sorted(int(name[len(prefix):]) for name in names if name.startswith(prefix))
+
+
+def committed_versions(spark: SparkSession, root: str) -> list:
+    """Version numbers under root whose write finished, ascending."""
+    return [n for n in numbered_folders(spark, root, _PREFIX) if _taken(spark, f"{version_path(root, n)}/_SUCCESS")]
 
 
 def version_path(root: str, version: int) -> str:

@@ -7,10 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from airlens.operators import feed, quality
+from airlens.operators import feed, merge_table, quality
 from airlens.operators.cleaning import clean_readings
 from airlens.plans import exports
-from airlens.plans.feed import apply_feed, create_merge_table, read_merged_readings
 from airlens.schema import CLEAN_SCHEMA
 from airlens.sources import storage
 from airlens.sources.tables import raw_columns, read_readings
@@ -72,20 +71,48 @@ def test_applying_a_feed_twice_changes_nothing_and_later_feeds_stack(spark, smal
     raw = read_readings(spark, small)
     events = spark.read.parquet(f"{small}/aqi_feed.parquet")
     root = _new_path("merged")
-    create_merge_table(feed.site_day_readings(raw).drop("lines"), root)
+    merge_table.create(feed.site_day_readings(raw).drop("lines"), root)
     first, second = events.where("event_id % 2 = 0"), events.where("event_id % 2 = 1")
-    apply_feed(spark, root, first)
-    once = read_merged_readings(spark, root)
-    apply_feed(spark, root, first)
-    twice = read_merged_readings(spark, root)
+    merge_table.apply_feed(spark, root, first)
+    once = merge_table.read(spark, root)
+    merge_table.apply_feed(spark, root, first)
+    twice = merge_table.read(spark, root)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
-    apply_feed(spark, root, second)
-    stacked = read_merged_readings(spark, root)
+    merge_table.apply_feed(spark, root, second)
+    stacked = merge_table.read(spark, root)
     whole = feed.merge_latest(
         feed.site_day_readings(raw).drop("lines"), feed.latest_events(feed.normalize_feed(events)))
     assert stacked.exceptAll(whole).count() == 0 and whole.exceptAll(stacked).count() == 0
 
 
+def test_a_feed_rewrites_only_the_months_it_touches(spark):
+    # Invented site-days and events, made up for the test.
+    base = spark.createDataFrame(
+        [("01", "001", "0001", dt.date(2013, month, 5), "NO2", 10.0 * month) for month in (1, 2, 3)],
+        "state_code string, county_code string, site_num string, date date, pollutant string, aqi double")
+    at = dt.datetime(2013, 6, 1)
+    events = spark.createDataFrame(
+        [(1, "01", "001", "0001", dt.date(2013, 2, 5), "no2 ", None, "delete", "A", at),
+         (2, "01", "001", "0001", dt.date(2013, 2, 6), "NO2", 7.0, "upsert", "A", at)],
+        "event_id bigint, state_code string, county_code string, site_num string, date_local date, "
+        "pollutant string, aqi double, action string, source string, received_at timestamp_ntz")
+    root = _new_path("months")
+    merge_table.create(base, root)
+
+    def files():
+        return set(merge_table.read(spark, root).inputFiles())
+
+    before = files()
+    merge_table.apply_feed(spark, root, events)
+    assert all("month=201302" in f for f in before ^ files())
+    assert len(before & files()) == 2
+    rows = {(r.date, r.aqi, r.origin) for r in merge_table.read(spark, root).collect()}
+    assert rows == {(dt.date(2013, 1, 5), 10.0, "base"), (dt.date(2013, 2, 6), 7.0, "feed"),
+                    (dt.date(2013, 3, 5), 30.0, "base")}
+    merge_table.apply_feed(spark, root, events.limit(0))
+    assert merge_table.read(spark, root).count() == 3
+
+
 def test_csv_delivery_binds_columns_by_header_name(spark):
     from airlens.sources.tables import load_raw_readings, read_raw
 
