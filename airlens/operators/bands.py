@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airlens.functions.bands import BAND_NAMES, band_count_aggs, band_share_columns
 from airlens.operators.reshape import wide_to_long
 from airlens.operators.summaries import daily_means
+from airlens.schema import MEASURES
 
 
 def group_day_values(clean: DataFrame, keys=("state",)) -> DataFrame:
@@ -75,3 +76,20 @@ def state_year_band_shares(clean: DataFrame) -> DataFrame:
     values = group_day_values(clean, ["state"]).withColumn("year", F.year("date"))
     keys = ["state", "year"]
     return band_shares(band_day_counts(values, keys), keys)
+
+
+def annual_report(state_days: DataFrame) -> DataFrame:
+    """Days per band and per main pollutant for each state and year, from daily means per state.
+
+    A day counts by its highest pollutant; on a tie the first of NO2, O3, SO2 and CO is the main one.
+    Days without any value are left out.
+    """
+    worst = F.greatest(*MEASURES)
+    days = state_days.withColumn("aqi", worst).where(F.col("aqi").isNotNull())
+    main = F.coalesce(*[F.when(F.col(m) == F.col("aqi"), F.lit(m)) for m in MEASURES])
+    return days.groupBy("state", F.year("date").alias("year")).agg(
+        F.count("*").alias("days"),
+        F.max("aqi").alias("max_aqi"),
+        *band_count_aggs(F.col("aqi")),
+        *[F.count_if(main == m).alias(f"{m}_days") for m in MEASURES],
+    )

@@ -51,7 +51,7 @@ _SITE_DAY = """
 
 SITE_DAY_READINGS_SQL = "WITH dummy AS (SELECT 1)" + _SITE_DAY + "SELECT * FROM sdr"
 
-MERGE_FEED_INTO_READINGS_SQL = "WITH dummy AS (SELECT 1)" + _SITE_DAY + _LATEST + """
+_MERGED = """
 SELECT coalesce(b.state_code, l.state_code) AS state_code, coalesce(b.county_code, l.county_code) AS county_code,
        coalesce(b.site_num, l.site_num) AS site_num, coalesce(b.date, l.date) AS date,
        coalesce(b.pollutant, l.pollutant) AS pollutant,
@@ -63,6 +63,8 @@ FROM sdr b FULL OUTER JOIN l
 WHERE l.action IS NULL OR l.action = 'upsert'
 """
 
+MERGE_FEED_INTO_READINGS_SQL = "WITH dummy AS (SELECT 1)" + _SITE_DAY + _LATEST + _MERGED
+
 FEED_SOURCE_QUALITY_SQL = "WITH dummy AS (SELECT 1)" + _LATEST + """
 , r AS (SELECT v.*, CASE WHEN pollutant IS NULL OR pollutant NOT IN ('NO2', 'O3', 'SO2', 'CO') THEN 'bad_pollutant'
                         WHEN action IS NULL OR action NOT IN ('upsert', 'delete') THEN 'bad_action'
@@ -90,6 +92,44 @@ FROM f GROUP BY source
 """
 
 
+CORRECTION_IMPACT_SQL = "WITH dummy AS (SELECT 1)" + _SITE_DAY + _LATEST + ", m AS (" + _MERGED + """)
+, j AS (SELECT state_code, date, pollutant, b.aqi AS old, m.aqi AS new
+        FROM sdr b FULL OUTER JOIN m USING (state_code, county_code, site_num, date, pollutant))
+, g AS (SELECT state_code, date, pollutant, count_if(old IS DISTINCT FROM new) AS changed_sites,
+               avg(old) AS aqi_before, avg(new) AS aqi_after
+        FROM j GROUP BY state_code, date, pollutant)
+, banded AS (SELECT *, CASE WHEN aqi_before < 50 THEN 'Good' WHEN aqi_before < 100 THEN 'Moderate'
+                       WHEN aqi_before < 150 THEN 'Unhealthy' WHEN aqi_before >= 150 THEN 'Bad' END AS band_before,
+               CASE WHEN aqi_after < 50 THEN 'Good' WHEN aqi_after < 100 THEN 'Moderate'
+                    WHEN aqi_after < 150 THEN 'Unhealthy' WHEN aqi_after >= 150 THEN 'Bad' END AS band_after
+        FROM g WHERE changed_sites > 0)
+SELECT *, band_before IS DISTINCT FROM band_after AS band_changed FROM banded
+"""
+
+READING_VERSION_HISTORY_SQL = "WITH dummy AS (SELECT 1)" + _SITE_DAY + _FEED + """
+, e AS (SELECT state_code, county_code, site_num, date, pollutant, action, event_id,
+               CASE WHEN action = 'upsert' THEN aqi END AS aqi, received_at AS valid_from FROM v WHERE valid)
+, h AS (SELECT * FROM e UNION ALL
+        SELECT state_code, county_code, site_num, date, pollutant, 'base', NULL, aqi, NULL
+        FROM sdr SEMI JOIN e USING (state_code, county_code, site_num, date, pollutant))
+SELECT state_code, county_code, site_num, date, pollutant, CAST(row_number() OVER k AS INTEGER) AS version,
+       action, event_id, aqi, valid_from, lead(valid_from) OVER k AS valid_to
+FROM h WINDOW k AS (PARTITION BY state_code, county_code, site_num, date, pollutant
+                    ORDER BY event_id IS NOT NULL, valid_from NULLS FIRST, event_id)
+"""
+
+SUSPECT_SITE_VALUES_SQL = "WITH dummy AS (SELECT 1)" + _SITE_DAY + """
+, u AS (SELECT state_code, county_code, site_num, pollutant, month(date) AS month, avg(aqi) AS usual_mean,
+               stddev_pop(aqi) AS usual_sd
+        FROM sdr GROUP BY ALL HAVING min(aqi) < max(aqi))
+SELECT s.state_code, s.county_code, s.site_num, s.date, s.pollutant, s.aqi, usual_mean, usual_sd,
+       (s.aqi - usual_mean) / usual_sd AS score
+FROM sdr s JOIN u ON s.state_code IS NOT DISTINCT FROM u.state_code AND s.county_code IS NOT DISTINCT FROM u.county_code
+  AND s.site_num IS NOT DISTINCT FROM u.site_num AND s.pollutant = u.pollutant AND month(s.date) = u.month
+WHERE abs(s.aqi - usual_mean) > 4 * usual_sd
+"""
+
+
 def normalize_feed(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct feed event, pollutant names standardised, validity flagged."""
     return ops.normalize_feed(tables.read_feed(spark, folder))
@@ -123,6 +163,24 @@ def feed_source_quality(spark: SparkSession, folder: str) -> DataFrame:
     return ops.source_quality(tables.read_feed(spark, folder))
 
 
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """State-days that the feed changes, with their mean and band before and after, to revise published figures."""
+    return ops.correction_impact(site_day_readings(spark, folder), latest_feed_values(spark, folder))
+
+
+def reading_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all versions of every corrected site-day value with the time each was current, for audits."""
+    path = storage.new_run_folder(spark, "reading_versions")
+    history = ops.version_history(site_day_readings(spark, folder), normalize_feed(spark, folder))
+    storage.write_parquet(history, path)
+    return spark.read.parquet(path)
+
+
+def suspect_site_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Site-day values far from what their site usually reports in that month, for instrument checks."""
+    return ops.suspect_values(site_day_readings(spark, folder))
+
+
 # Jobs of this module, by name.
 JOBS = (
     "normalize_feed",
@@ -131,4 +189,7 @@ JOBS = (
     "merge_feed_into_readings",
     "feed_lateness",
     "feed_source_quality",
+    "correction_impact",
+    "reading_version_history",
+    "suspect_site_values",
 )

@@ -261,6 +261,19 @@ CORRELATION_REPORT_SQL = with_clean("""
 STATE_CORRELATION_SQL = with_clean(_corr_sql(("no2_aqi", "o3_aqi", "so2_aqi", "co_aqi"), "clean", "state"))
 
 
+ANNUAL_AQI_REPORT_SQL = with_clean(_STATE_DAY_CTE + """
+, w AS (SELECT *, greatest(no2, o3, so2, co) AS value FROM sd)
+SELECT state, CAST(year(date) AS INTEGER) AS year, count(*) AS days, max(value) AS max_aqi,
+       count_if(value < 50) AS good_days, count_if(value >= 50 AND value < 100) AS moderate_days,
+       count_if(value >= 100 AND value < 150) AS unhealthy_days, count_if(value >= 150) AS bad_days,
+       count(*) FILTER (WHERE main = 'no2') AS no2_days, count(*) FILTER (WHERE main = 'o3') AS o3_days,
+       count(*) FILTER (WHERE main = 'so2') AS so2_days, count(*) FILTER (WHERE main = 'co') AS co_days
+FROM (SELECT *, CASE value WHEN no2 THEN 'no2' WHEN o3 THEN 'o3' WHEN so2 THEN 'so2' ELSE 'co' END AS main
+      FROM w WHERE value IS NOT NULL)
+GROUP BY state, year(date)
+""")
+
+
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """National daily mean AQI of each pollutant, ordered by date."""
     return summaries.daily_report(cleaned(spark, folder))
@@ -399,6 +412,11 @@ def unhealthy_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return series.episodes(values, ["state"], threshold=100.0)
 
 
+def annual_aqi_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and year: days in each band by the day's worst pollutant, and how often each one was the worst."""
+    return bands.annual_report(summaries.state_daily_means(cleaned(spark, folder)))
+
+
 # Jobs of this module, by name.
 JOBS = (
     "daily_report",
@@ -426,4 +444,5 @@ JOBS = (
     "state_monthly_profile",
     "state_trend_slope",
     "unhealthy_episodes",
+    "annual_aqi_report",
 )
