@@ -16,7 +16,7 @@ from airlens.operators.reshape import wide_to_long
 from airlens.operators.summaries import daily_means, site_series
 from airlens.plans.cleaning import cleaned, with_clean
 from airlens.plans.reports import national_series
-from airlens.schema import SITE_KEYS
+from airlens.schema import AQI_COLUMNS, SITE_KEYS
 from airlens.sources import storage
 
 MODELS = ("decision_tree", "random_forest", "boosted_trees", "arima")
@@ -157,10 +157,15 @@ def fit_model_table(clean: DataFrame, train_end: str = "2014-12-31") -> DataFram
 
 
 def arima_model_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit every series' model once and store the table, partitioned by level, for later forecasts."""
+    """Fit every series' model once and store the table, partitioned by level, for later forecasts.
+
+    The cleaned readings are stored first, as all three levels read them.
+    """
     path = storage.new_run_folder(spark, "arima_models")
-    storage.write_parquet(fit_model_table(cleaned(spark, folder)), path, partition_by=["level"])
-    return spark.read.parquet(path)
+    storage.write_parquet(cleaned(spark, folder).select("state", *SITE_KEYS, "date_local", *AQI_COLUMNS), f"{path}/readings")
+    models = fit_model_table(spark.read.parquet(f"{path}/readings"))
+    storage.write_parquet(models, f"{path}/models", partition_by=["level"])
+    return spark.read.parquet(f"{path}/models")
 
 
 def stored_days(spark: SparkSession, folder: str) -> DataFrame:
