@@ -84,6 +84,30 @@ def test_common_extension_equals_a_plain_scan(a, b, i, j):
     assert (one == two) == (a == b) and 0 <= fingerprints.likeness(one, two) <= 1
 
 
+def test_likeness_counts_what_is_shared_between_edits_and_at_other_places():
+    rng = random.Random(6)
+    # Made-up words, so that different texts share next to nothing.
+    text, other = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(1500)) for _ in range(2))
+
+    def near(a, b):
+        return fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
+
+    assert 0.95 < near(text, "X" + text[1:-1] + "X") < 1
+    assert near(text, text[:900] + "X" + text[901:5000] + "some more" + text[5000:9000] + "X" + text[9001:]) > 0.95
+    assert near(text, text[6000:] + text[:6000]) > 0.95
+    assert abs(near(text, other[:2000] + text[2000:7000] + other[7000:]) - 5000 / len(text)) < 0.15
+    assert near(text, other) < 0.05
+    assert near("X" + "long " * 3000 + "X", "Y" + "long " * 3000 + "Y") > 0.95
+    assert near("X" + "long " * 3000, "Y" + "long " * 300) < 0.11
+
+
+def test_fingerprint_columns_equal_the_plain_functions(odd_docs):
+    prints = fingerprints.fingerprints(F.col("text"), F.upper("text"))
+    rows = odd_docs.select("text", prints.alias("p")).withColumn("near", fingerprints.likenesses(F.col("p")[0], F.col("p")[1])).collect()
+    for r in rows:
+        assert r.p[0] == fingerprints.fingerprint(r.text) and r.near == fingerprints.likeness(*r.p)
+
+
 def test_mix_reaches_targets_and_is_repeatable(spark, odd_docs, no_docs):
     rng = random.Random(8)
     rows = [(k, "word " * rng.randint(1, 9), rng.choice("aaaabcdef")) for k in range(3000)]
