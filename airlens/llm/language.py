@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from airlens.llm.text import SpanHashes, Words, byte_table, slices
+from airlens.llm.text import SpanHashes, Words, byte_table, slices, sum_by_text
 
 NO_LANGUAGE = "und"
 SEED = 11
@@ -119,18 +119,24 @@ class LanguageModel:
         both = forward * backward
         return both / both.sum(axis=1, keepdims=True)
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Each text's language and the share of its words' probability that it holds."""
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's language, the share of its words' probability that it holds, and the words' fit.
+
+        The fit is the mean probability of each word's own likeliest language. It
+        is high for clean text in any mix of languages and low for words that
+        tell of none.
+        """
         found = Words(texts, LETTERS)
         words = self.label(found)
+        if not self.languages:
+            return [NO_LANGUAGE] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         running = np.concatenate([np.zeros((1, words.shape[1])), np.cumsum(words, axis=0)])
         shares = (running[found.first[1:]] - running[found.first[:-1]]) / np.maximum(found.counts, 1)[:, None]
-        if not self.languages:
-            return [NO_LANGUAGE] * len(texts), np.zeros(len(texts))
+        fits = sum_by_text(words.max(axis=1), found.first) / np.maximum(found.counts, 1)
         best = shares.argmax(axis=1)
         lettered = _lettered(found, texts)
         named = [self.languages[b] if has else NO_LANGUAGE for b, has in zip(best.tolist(), lettered.tolist())]
-        return named, np.where(lettered, np.clip(shares.max(axis=1), 0, 1), 0.0)
+        return named, *(np.where(lettered, np.clip(x, 0, 1), 0.0) for x in (shares.max(axis=1), fits))
 
 
 def _begins(found: Words) -> np.ndarray:
@@ -233,19 +239,21 @@ def _fit(runs: list[bytes], labels: np.ndarray, languages: list[str], chain: int
 
 
 def language(text: Column, model: LanguageModel) -> Column:
-    """A struct of lang_pred and score for a text column.
+    """A struct of lang_pred, score and fit for a text column.
 
-    Null texts and texts without a letter are `und` with score 0. The score of
-    others is the share of their words that is in the predicted language.
+    Null texts and texts without a letter are `und` with score and fit 0. The score
+    of others is the share of their words that is in the predicted language; the fit
+    tells how clearly each word is in some language, whichever it is.
     """
 
     def predicted(texts: pa.Array) -> pa.Array:
-        names, scores = [], [np.empty(0)]
+        names, scores, fits = [], [np.empty(0)], [np.empty(0)]
         for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-            named, shares = model.predict(part["text"])
+            named, shares, clear = model.predict(part["text"])
             names += named
             scores.append(shares)
-        columns = [pa.array(names, pa.string()), pa.array(np.concatenate(scores), pa.float64())]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+            fits.append(clear)
+        columns = [pa.array(names, pa.string()), *(pa.array(np.concatenate(x), pa.float64()) for x in (scores, fits))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "fit"])
 
-    return arrow_udf(predicted, "lang_pred string, score double")(text)
+    return arrow_udf(predicted, "lang_pred string, score double, fit double")(text)

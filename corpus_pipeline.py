@@ -21,8 +21,8 @@ from airlens.llm.toxicity import toxicity
 from airlens.sources.storage import new_run_folder
 
 TOXIC_FROM = 0.5
-# A text whose leading language holds fewer of its words is no usable prose in any language.
-LEAST_LANGUAGE_SHARE = 1 / 3
+# A text whose words fit no known language better than this is no usable prose; a mix of languages is.
+LEAST_LANGUAGE_FIT = 1 / 3
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,9 +32,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters whose words are mostly in a language the model knows."""
+    """Documents with letters whose words fit languages the model knows, be it one or many."""
     found = docs.withColumn("_found", language(F.col("text"), learn(docs)))
-    kept = (F.col("_found.lang_pred") != NO_LANGUAGE) & (F.col("_found.score") >= LEAST_LANGUAGE_SHARE)
+    kept = (F.col("_found.lang_pred") != NO_LANGUAGE) & (F.col("_found.fit") >= LEAST_LANGUAGE_FIT)
     return found.where(kept).drop("_found")
 
 

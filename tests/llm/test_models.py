@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from airlens.llm import language, lattice, notices, toxicity
 from airlens.llm.encoding import tokenizer_file
 
@@ -51,6 +52,17 @@ def test_words_of_mixed_text_are_labelled_by_language(two_languages, odd_docs, n
     assert odd_docs.select(language.language(F.col("text"), nothing).alias("f")).where("f.lang_pred != 'und'").count() == 0
 
 
+def test_clean_text_in_many_languages_is_kept(spark):
+    # Made-up languages: each has letters of its own.
+    rng = np.random.default_rng(5)
+    words = [["".join(rng.choice(list(letters), 6)) for _ in range(20)] for letters in ("abcde", "fghij", "klmno", "pqrst", "uvwxy")]
+    rows = [(k, " ".join(rng.choice(words[k % 5], 30)), "abcde"[k % 5]) for k in range(400)]
+    rows += [(1000, " ".join(w for own in words for w in own), None), (1001, "12 -- 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").select("doc_id").collect()}
+    assert kept == {*range(400), 1000}
+
+
 def test_toxic_words_are_learned_from_positive_and_unlabelled_text(spark, odd_docs, no_docs):
     # Made-up abuse: "grumbolt" and its forms mark toxic documents.
     rng = np.random.default_rng(4)
