@@ -8,8 +8,8 @@ flexible model would only be fitting the sample.
 
 A document's features are its words and their first three to five bytes, which
 catch inflected and compounded forms. Each counts once, so a single abusive word
-weighs the same in a short and in a very long text. Features enter the model
-only when clearly more or less frequent in toxic documents.
+weighs the same in a short and in a very long text. All features that are clearly
+more or less frequent in toxic documents enter the model, however many there are.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ def learn(
     if not positive or not mixed:
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), float(np.log(prior / (1 - prior))))
     words = _telling_words(positive, mixed)
-    weights, bias = _fit(_presence(positive, words), _presence(mixed, words), prior)
+    weights, bias = _fit(_Presence(positive, words), _Presence(mixed, words), prior)
     return ToxicityModel(words, weights, bias)
 
 
@@ -102,7 +102,7 @@ def _word_sets(docs: DataFrame, rows: int) -> list[np.ndarray]:
     return [np.frombuffer(row, np.uint32) for row in sample.toArrow()["words"].to_pylist()]
 
 
-def _telling_words(positive: list, mixed: list, most: int = 512, least_z: float = 5.0, support: int = 3) -> np.ndarray:
+def _telling_words(positive: list, mixed: list, least_z: float = 5.0, support: int = 3) -> np.ndarray:
     """Words whose share of toxic documents differs from that of unlabelled ones beyond chance."""
     (a, in_a), (b, in_b) = (np.unique(np.concatenate(x), return_counts=True) for x in (positive, mixed))
     words = np.union1d(a[in_a >= support], b[in_b >= support])
@@ -113,28 +113,44 @@ def _telling_words(positive: list, mixed: list, most: int = 512, least_z: float
     pooled = (share[0] * len(positive) + share[1] * len(mixed)) / (len(positive) + len(mixed))
     spread = np.sqrt(pooled * (1 - pooled) * (1 / len(positive) + 1 / len(mixed))) + 1e-9
     z = np.abs(share[0] - share[1]) / spread
-    best = np.argsort(-z, kind="stable")[:most]
-    return np.sort(words[best[z[best] >= least_z]])
+    return words[z >= least_z]
 
 
-def _presence(sets: list, words: np.ndarray) -> np.ndarray:
-    return np.stack([np.isin(words, s, assume_unique=True) for s in sets]).astype(np.float32)
+class _Presence:
+    """Which of `words` each document has, as pairs of row and column; a last column holds 1 for every document."""
 
+    def __init__(self, sets: list[np.ndarray], words: np.ndarray):
+        every = np.concatenate(sets)
+        here = np.isin(every, words)
+        self.rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[here]
+        self.columns = np.searchsorted(words, every[here])
+        self.shape = len(sets), len(words) + 1
 
-def _fit(positive: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 400, decay: float = 2e-4):
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Each document's sum of the weights of its words, and the last weight."""
+        return np.bincount(self.rows, weights[self.columns], self.shape[0]) + weights[-1]
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Each word's sum of the values of its documents, and last the sum of all values."""
+        return np.append(np.bincount(self.columns, values[self.rows], self.shape[1] - 1), values.sum())
+
+
+def _fit(positive: _Presence, mixed: _Presence, prior: float, steps: int = 400, decay: float = 2e-4):
     """Adam on the non-negative risk with logistic loss; returns weights and bias."""
 
     def sigmoid(x):
         return 0.5 * (1 + np.tanh(0.5 * x))
 
-    weights = np.zeros(positive.shape[1] + 1)
+    weights = np.zeros(positive.shape[1])
     weights[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
-    x_p, x_u = (np.column_stack([x, np.ones(len(x))]).astype(np.float32) for x in (positive, mixed))
     for step in range(1, steps + 1):
-        g_p, g_u = (x @ weights.astype(np.float32) for x in (x_p, x_u))
-        missed = -prior * (sigmoid(-g_p) @ x_p) / len(x_p)
-        clean = (sigmoid(g_u) @ x_u) / len(x_u) - prior * (sigmoid(g_p) @ x_p) / len(x_p)
+        g_p, g_u = positive.sums(weights), mixed.sums(weights)
+        missed = -prior * positive.totals(sigmoid(-g_p)) / len(positive)
+        clean = mixed.totals(sigmoid(g_u)) / len(mixed) - prior * positive.totals(sigmoid(g_p)) / len(positive)
         clean_risk = np.logaddexp(0, g_u).mean() - prior * np.logaddexp(0, g_p).mean()
         # Below zero the clean part is overfitted: step back from it instead.
         gradient = missed + clean if clean_risk >= 0 else -clean

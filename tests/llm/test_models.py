@@ -81,6 +81,18 @@ def test_toxic_words_are_learned_from_positive_and_unlabelled_text(spark, odd_do
     assert toxicity.learn(no_docs, docs, prior=0.1).score(pa.array(["a", None])).round(6).tolist() == [0.1, 0.1]
 
 
+def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
+    # Made-up abuse: 250 words that share no beginning, each in four toxic documents.
+    rng = np.random.default_rng(6)
+    abuse = [f"{chr(97 + k % 26)}{chr(97 + k // 26)}q{k:05d}" for k in range(250)]
+    rows = [(k, " ".join([*rng.choice(EN, 5), abuse[k % 250]])) for k in range(1000)]
+    rows += [(k, " ".join(rng.choice(EN, 6))) for k in range(1000, 9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.learn(docs.where("doc_id < 1000"), docs.where("doc_id >= 1000"), prior=0.1)
+    assert (model.score(pa.array([f"the {word} house" for word in abuse])) >= 0.5).all()
+    assert (model.score(pa.array(["the night", "water and light"])) < 0.5).all()
+
+
 def test_notices_are_found_with_errors_and_placed(spark, odd_docs, no_docs):
     text = "Genral Public-Licence v3. ALL  rights\nreserved; cc by cc BY-NC. kit license, Apache Lisense"
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
