@@ -7,8 +7,8 @@ starts as a partial partition of its own; the two with the largest imbalance
 are merged again and again, the fullest window of one joining the emptiest of
 the other. The near-equal windows that result are then brought down to the
 capacity by cutting the surplus off a window's last pieces and moving it to
-windows with room. The number of windows is the smallest that holds a group's
-tokens, so it rises whenever they would exceed the capacity.
+windows with room. The number of windows is fixed from the start: the smallest
+that holds a group's tokens.
 
 Each task packs the documents of its own input partition. There is no shuffle,
 a retried task gives the same sequences, and only a partition's last group has
