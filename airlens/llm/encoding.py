@@ -2,26 +2,23 @@
 
 Running a byte-pair encoder over every occurrence of every word is what costs
 time; most words repeat. A text is therefore cut in front of each run of white
-space that follows another character. The pre-tokenizers of the supported
-files never join characters across such a cut, so encoding the pieces one by
-one gives the ids of the whole text, and each distinct piece is encoded once
-per worker.
+space that follows another character, and between a letter and punctuation. The
+pre-tokenizers of the supported files never join characters across such a cut,
+so encoding the parts one by one gives the ids of the whole text, and each
+distinct part is encoded once per worker.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from array import array
-from collections.abc import Iterable
 from functools import cache
+from itertools import chain
 from unicodedata import is_normalized
 
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Control characters at which str.split() would cut too, though they are no white space to a tokenizer.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-PUNCTUATION = ".,;:!?"
-PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+import numpy as np
+import pyarrow as pa
+
+from airlens.llm.words import Cut, Lists, WordRows, first_of_each
 
 # Byte-level tokenizers write a byte as the character of that code where it is printable, else as the next one from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -29,9 +26,9 @@ SYMBOLS = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)} - PRINTAB
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, `remember` characters of pieces kept."""
+    """Encodes texts to ids. It remembers up to 2 million parts with `ids` ids in all, then starts anew."""
 
-    def __init__(self, path: str, remember: int = 10_000_000):
+    def __init__(self, path: str, ids: int = 16_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from tokenizers import Tokenizer
 
@@ -41,61 +38,54 @@ class WordEncoder:
         probe = self.tokenizer.encode
         self.drops_white = not probe("\n ", add_special_tokens=False).ids
         self.drops_case = probe("A", add_special_tokens=False).ids == probe("a", add_special_tokens=False).ids
-        self.remember = remember
-        self.known: dict[str, bytes] = {}
-        self.kept = 0
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text, as bytes; a null text has none."""
-        cut = [self._pieces(text or "") for text in texts]
-        if self.kept > self.remember:
-            self.known.clear()
-            self.kept = 0
-        self._learn(set().union(*cut).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-
-    def _pieces(self, text: str) -> list[str]:
-        """A text in pieces; where case or white space don't matter to the tokenizer, fewer distinct ones."""
-        if self.drops_case and text.isascii():
-            text = text.lower()
-        if self.drops_white and not SEPARATORS.search(text):
-            return text.split()
-        return PIECE.findall(text)
-
-    def _symbols(self, piece: str) -> str | None:
+        self.rows, self.ids, self.limit = WordRows(), Lists(), ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text's begin, with the total last; a null text has none."""
+        cut = Cut(texts, lower=self.drops_case, punctuation=True)
+        hashes = cut.hashes()
+        rows = self.rows.find(hashes)
+        new = first_of_each(hashes, rows)
+        if len(new):
+            if len(new) > self.rows.room or self.ids.starts[self.ids.count] > self.limit:
+                self.rows, self.ids = WordRows(max(22, (4 * len(hashes)).bit_length())), Lists()
+                new = np.unique(hashes, return_index=True)[1]
+            found = self._encode_parts([cut.part(k).decode() for k in new.tolist()])
+            self.ids.extend(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64))
+            self.rows.add(hashes[new])
+            rows = self.rows.find(hashes)
+        ids, ends = self.ids.take(rows)
+        return ids, ends[cut.first]
+
+    def _symbols(self, part: str) -> str | None:
         """A word of letters as the byte symbols that the model merges; None for anything the tokenizer must cut first."""
-        if piece.isascii() and piece.isalpha():
-            return piece.lower() if self.drops_case else piece
-        word = piece.removeprefix(" ")
+        if part.isascii() and part.isalpha():
+            return part
+        word = part.lstrip(" \t\n\r") if self.drops_white else part.removeprefix(" ")
         if not word.isalpha() or not is_normalized("NFC", word):
             return None
         if self.drops_case:
-            if "\u03a3" in word:  # sigma is lower-cased by its place in the word
+            if "Σ" in word:  # sigma is lower-cased by its place in the word
                 return None
             word = word.lower()
             if not word.isalpha():  # a few letters become two characters
                 return None
-        spaced = piece[0] == " " and not self.drops_white
+        spaced = part[0] == " " and not self.drops_white
         return (" " * spaced + word).encode().decode("latin-1").translate(SYMBOLS)
 
-    def _learn(self, new: set[str]) -> None:
-        """Encode new pieces. Punctuation after a letter is encoded apart, as the pre-tokenizers do."""
-        ends = {}
-        for piece in new:
-            stem = piece.rstrip(PUNCTUATION)
-            if len(stem) < len(piece) and stem[-1:].lower().isalpha():
-                ends[piece] = stem, piece[len(stem) :]
-        whole = list(new.difference(ends).union(*ends.values()).difference(self.known))
-        plain = {piece: self._symbols(piece) for piece in whole}
+    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
+        """The ids of each part; plain words skip the tokenizer's own cutting."""
         merge = self.tokenizer.model.tokenize
-        self.known.update(
-            (piece, array("I", [t.id for t in merge(word)]).tobytes()) for piece, word in plain.items() if word
-        )
-        rest = [piece for piece, word in plain.items() if not word]
-        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False) if rest else []
-        self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(rest, encoded))
-        self.known.update((piece, self.known[stem] + self.known[end]) for piece, (stem, end) in ends.items())
-        self.kept += sum(map(len, whole)) + sum(map(len, ends))
+        plain = [self._symbols(part) for part in parts]
+        found = [[t.id for t in merge(word)] if word else None for word in plain]
+        rest = [part for part, word in zip(parts, plain) if not word]
+        others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False) if rest else [])
+        return [next(others).ids if ids is None else ids for ids in found]
+
+
+def with_end(ids: np.ndarray, at: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Encoded texts with `end_id` after each of them."""
+    return np.insert(ids, at[1:], end_id), at + np.arange(len(at))
 
 
 @cache

@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model of the documents marked toxic in `labels` against all of `docs`."""
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    marked = docs.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    marked = toxicity.drawn(docs, labels.where("toxic = 1"), toxicity.TOXIC_ROWS)
     return toxicity.learn(marked, docs, prior)
 
 

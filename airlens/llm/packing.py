@@ -20,12 +20,11 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from airlens.llm.encoding import encoder
+from airlens.llm.encoding import encoder, with_end
 from airlens.llm.text import slices
 
 PIECE_SCHEMA = (
@@ -101,7 +100,6 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         pool: list[tuple] = []
         pooled = 0
@@ -122,9 +120,10 @@ def pack_documents(
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for doc, ids in zip(part["doc_id"].to_pylist(), encode(part["text"].to_pylist())):
-                    ids += end
-                    n = len(ids) // 4
+                every, offsets = with_end(*encode(part["text"]), end_id)
+                every, offsets = every.astype("<u4").tobytes(), offsets.tolist()
+                for doc, first, last in zip(part["doc_id"].to_pylist(), offsets, offsets[1:]):
+                    ids, n = every[4 * first : 4 * last], last - first
                     whole = n - n % capacity
                     for at in range(0, whole, capacity):
                         rows.append((doc, at, capacity, ids[4 * at : 4 * (at + capacity)], n, sequence, 0))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlens.llm.encoding import encoder
+from airlens.llm.encoding import encoder, with_end
 from airlens.llm.text import slices
 
 STRIPE_BYTES = 64 << 20
@@ -37,15 +37,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
         written = 0
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = [x + end for x in encoder(tokenizer).encode(part["text"].to_pylist())]
-                offsets = np.cumsum([0, *map(len, ids)]) // 4
-                tokens = pa.ListArray.from_arrays(
-                    pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))
-                )
+                ids, offsets = with_end(*encoder(tokenizer).encode(part["text"]), end_id)
+                tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
                 columns = [part["doc_id"], pa.array(written + offsets[:-1]), pa.array(np.diff(offsets)), tokens]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "file_start", "n_tokens", "tokens"])
                 written += int(offsets[-1])
@@ -63,6 +59,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
         .option("orc.row.index.stride", ROW_GROUP)
         .option("orc.bloom.filter.columns", "doc_id")
         .option("orc.bloom.filter.fpp", BLOOM_FALSE_POSITIVES)
+        .option("maxRecordsPerFile", 0)  # starts are counted by file, and a task writes one
         .orc(path)
     )
 

@@ -26,6 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from airlens.llm.text import ALPHANUMERIC, SpanHashes, Words, slices
 
 SEED = 7
+TOXIC_ROWS = 3_000
 STEMS = (3, 4, 5)
 
 
@@ -67,7 +68,7 @@ def learn(
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    toxic_rows: int = 3_000,
+    toxic_rows: int = TOXIC_ROWS,
     unlabelled_rows: int = 8_000,
 ) -> ToxicityModel:
     """Fit on at most `toxic_rows` and `unlabelled_rows` documents, drawn by a seeded hash of doc_id.
@@ -84,9 +85,18 @@ def learn(
     return ToxicityModel(words, weights, bias)
 
 
+def drawn(docs: DataFrame, ids: DataFrame, rows: int) -> DataFrame:
+    """Up to `rows` documents among `ids`, drawn by a seeded hash of doc_id; only ids are shuffled, no texts."""
+    known = docs.select("doc_id").join(ids.select("doc_id"), "doc_id", "left_semi")
+    return docs.join(F.broadcast(_first_ids(known, rows)), "doc_id")
+
+
+def _first_ids(ids: DataFrame, rows: int) -> DataFrame:
+    return ids.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id").limit(rows)
+
+
 def _word_sets(docs: DataFrame, rows: int) -> list[np.ndarray]:
     """The distinct word hashes of up to `rows` documents."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id").limit(rows)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +108,7 @@ def _word_sets(docs: DataFrame, rows: int) -> list[np.ndarray]:
                 yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary())], ["words"])
 
     # Bounded by `rows` ids.
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(hashed, "words binary")
+    sample = docs.join(F.broadcast(_first_ids(docs, rows)), "doc_id").select("text").mapInArrow(hashed, "words binary")
     return [np.frombuffer(row, np.uint32) for row in sample.toArrow()["words"].to_pylist()]
 
 

@@ -1,13 +1,14 @@
 """Encoding, token files and packing against the tokenizers library itself."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from airlens.llm import packing, token_files
-from airlens.llm.encoding import encoder, tokenizer_file
+from airlens.llm import packing, token_files, words
+from airlens.llm.encoding import WordEncoder, encoder, tokenizer_file
 from airlens.sources.storage import new_run_folder
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
@@ -22,12 +23,14 @@ def plain(name):
 @pytest.mark.parametrize("name", FILES)
 def test_cached_encoding_equals_the_library(name):
     whole = plain(name)
-    parts = [" ", "\n", "\t", "\x1c", "　", "a", "The", "'s", "é", "é", ".", "!", "9", "İ", "Σ", "<|endoftext|>"]
+    parts = [" ", "\n", "\x85", "\u2009", "×", "…", ",", "\t", "\x1c", "　", "a", "The", "'s", "é", "é", ".", "!", "9", "İ", "Σ", "<|endoftext|>"]
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.sampled_from(parts), max_size=12).map("".join))
     def check(text):
-        assert np.frombuffer(encoder(tokenizer_file(name)).encode([text])[0], "<u4").tolist() == whole(text)
+        ids, at = encoder(tokenizer_file(name)).encode(pa.array([text, None, text]))
+        want = whole(text)
+        assert ids.tolist() == want + want and at.tolist() == [0, len(want), len(want), 2 * len(want)]
 
     check()
 
@@ -72,3 +75,14 @@ def test_differencing_is_near_equal():
     sums = [sum(sizes[k] for k in group) for group in groups]
     assert sorted(k for group in groups for k in group) == list(range(200))
     assert max(sums) - min(sums) <= 2
+
+
+def test_words_are_numbered_once_and_forgotten_when_full():
+    rows = words.WordRows(bits=6)
+    hashes = np.random.default_rng(2).integers(1, 1 << 10, 30, np.uint64) << np.uint64(54) | np.arange(30, dtype=np.uint64)
+    rows.add(hashes)
+    assert rows.find(hashes).tolist() == list(range(30)) and rows.find(np.array([99], np.uint64)).tolist() == [-1]
+    small = WordEncoder(tokenizer_file(FILES[1]), ids=5)
+    whole = plain(FILES[1])
+    for text in ("one two three four five six", "seven one", "two three"):
+        assert small.encode(pa.array([text]))[0].tolist() == whole(text)
