@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import language, lattice, mixing, notices, packing, simhash, token_files, toxicity, vectors
+from airlens.llm import alignment, language, lattice, mixing, notices, packing, simhash, token_files, toxicity, vectors
 from airlens.llm.encoding import tokenizer_file
 from airlens.sources.storage import new_run_folder
 
@@ -115,3 +115,11 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     )
     held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of two tokenizers that cover the same text, for all documents, and how usual their links are."""
+    docs, path = documents(spark, folder), new_run_folder(spark, "pair_counts")
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    alignment.pair_counts(docs, *files).write.parquet(path)
+    return alignment.align_documents(docs, spark.read.parquet(path), *files)
