@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import alignment, language, lattice, mixing, notices, packing, simhash, token_files, toxicity, vectors
+from airlens.llm import alignment, language, lattice, mixing, notices, packing, search, simhash, token_files, toxicity, vectors
 from airlens.llm.encoding import tokenizer_file
 from airlens.sources.storage import new_run_folder
 
@@ -123,3 +123,10 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     alignment.pair_counts(docs, *files).write.parquet(path)
     return alignment.align_documents(docs, spark.read.parquet(path), *files)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all documents and rank the 20 best for each text of `benchmark`: item_id, rank, doc_id, score."""
+    path = new_run_folder(spark, "search_index")
+    search.build_index(documents(spark, folder)).write.parquet(path)
+    return search.search(spark.read.parquet(path), spark.read.parquet(f"{folder}/benchmark.parquet"))
