@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import alignment, language, lattice, mixing, notices, packing, search, simhash, token_files, toxicity, vectors
+from airlens.llm import alignment, language, lattice, mixing, notices, packing, personal, search, simhash, token_files, toxicity, vectors
 from airlens.llm.encoding import tokenizer_file
 from airlens.sources.storage import new_run_folder
 
@@ -130,3 +130,18 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_folder(spark, "search_index")
     search.build_index(documents(spark, folder)).write.parquet(path)
     return search.search(spark.read.parquet(path), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents: exact finds counted by kind and hashed, and all spans as text."""
+    docs = documents(spark, folder)
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = personal.find_personal(docs, personal.learn(docs)).withColumn("exact", F.filter("spans", lambda s: s["exact"]))
+    digest = F.sha2(written(F.col("exact")), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, personal.KINDS), digest, written(F.col("spans")).alias("spans"))
