@@ -15,10 +15,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,90 +35,117 @@ HELD_PAIRS = 1_000_000
 # Most pairs whose counts are sent to every worker (17 bytes each); beyond that they are joined.
 BROADCAST_PAIRS = 4_000_000
 
-COUNTS = "n_a long, n_b long, n_groups long, n_links long"
+ALIGNED = (
+    "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+    "pairs array<long>, links array<int>"
+)
 
 
-def align(ends_a: list[int], ends_b: list[int]) -> list[tuple[slice, slice]]:
-    """The groups of two token sequences, given the offsets at which tokens end: slices of both."""
-    index_a, index_b = ({end: k for k, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
-    groups, a, b = [], 0, 0
-    for end in sorted(index_a.keys() & index_b.keys()):
-        groups.append((slice(a, index_a[end]), slice(b, index_b[end])))
-        a, b = index_a[end], index_b[end]
-    return groups
+def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
+    """Where the groups of two token sequences end in each, given the offsets at which tokens end."""
+    index_a, index_b = (dict(zip(ends, range(1, len(ends) + 1))) for ends in (ends_a, ends_b))
+    common = sorted(index_a.keys() & index_b.keys())
+    return [index_a[end] for end in common], [index_b[end] for end in common]
+
+
+class Vocabulary:
+    """The bytes of each id of a tokenizer, and the id in decimal with what can follow it."""
+
+    def __init__(self, tokens: list[bytes], last: str):
+        self.bytes, self.text = Lists(np.uint8), Lists(np.uint8)
+        self.sizes = np.fromiter(map(len, tokens), np.int64)
+        self.bytes.extend(np.frombuffer(b"".join(tokens), np.uint8), self.sizes)
+        written = [f"{k}{mark}".encode() for mark in ("," + last) for k in range(len(tokens))]
+        self.text.extend(np.frombuffer(b"".join(written), np.uint8), np.fromiter(map(len, written), np.int64))
 
 
 class Aligner:
-    """Aligns a byte-level tokenizer file (a) with a sentencepiece model (b), remembering up to 1 million parts."""
+    """Aligns a byte-level tokenizer file (a) with a sentencepiece model (b), remembering up to 2 million parts."""
 
     def __init__(self, path_a: str, path_b: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.encode_a = encoder(path_a)._encode_parts
-        self.model = SentencePieceProcessor(model_file=path_b)
-        vocabulary = self.encode_a.__self__.tokenizer.get_vocab(with_added_tokens=True)
+        self.encoder, self.model = encoder(path_a), SentencePieceProcessor(model_file=path_b)
         byte_of = {chr(symbol): byte for byte, symbol in SYMBOLS.items()}
-        self.bytes_a = {k: bytes(byte_of.get(c, ord(c) & 255) for c in token) for token, k in vocabulary.items()}
+        tokens = sorted(self.encoder.tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda t: t[1])
+        self.a = Vocabulary([bytes(byte_of.get(c, ord(c) & 255) for c in token) for token, _ in tokens], "|")
         pieces = [self.model.id_to_piece(k) for k in range(self.model.vocab_size())]
-        self.bytes_b = [
-            bytes([int(p[3:5], 16)]) if self.model.is_byte(k) else p.replace(SPACE, " ").encode() for k, p in enumerate(pieces)
-        ]
-        self.lone_space = self.model.piece_to_id(SPACE)
-        # Only if no piece reaches over the beginning of a word can texts be cut there.
-        self.cuts = all(re.fullmatch(f"{SPACE}*[^{SPACE}\n]*", p) for p in pieces)
+        self.b = Vocabulary(
+            [bytes([int(p[3:5], 16)]) if self.model.is_byte(k) else p.replace(SPACE, " ").encode() for k, p in enumerate(pieces)], ";"
+        )
+        # Only where no piece reaches over the beginning of a word or from a letter to punctuation can texts be cut.
+        self.cuts = all(re.fullmatch(f"{SPACE}*[^{SPACE}\n]*", p) and not re.search("[0-9A-Za-zÀ-ÿ][.,;:!?]", p) for p in pieces)
         self.clear()
 
-    def clear(self, bits: int = 21) -> None:
-        self.rows, self.counts, self.groups = WordRows(bits), Lists(np.int64), []
-        self.pairs, self.links = Lists(np.int64), Lists(np.int64)
-
-    def _ids_b(self, part: str) -> list[int]:
-        """The model puts a space before every text; a part has its own or none."""
-        if part == " ":  # the model puts none before an empty text
-            return [self.lone_space]
-        if part[0] == " ":
-            return self.model.encode(part[1:])
-        ids = self.model.encode(part)
-        return ids[1:] if ids[0] == self.lone_space else ids
-
-    def _learn(self, parts: list[str]) -> None:
-        """Align new parts. One that a tokenizer does not give back byte by byte has no groups and a null text."""
-        counts, pairs, links = [], [], []
-        for part, a in zip(parts, self.encode_a(parts)):
-            b = self._ids_b(part)
-            tokens_a, tokens_b = [self.bytes_a[k] for k in a], [self.bytes_b[k] for k in b]
-            linked: dict[int, int] = {}
-            if b"".join(tokens_a) == b"".join(tokens_b) == part.encode():
-                found = align(list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b))))
-                for group_a, group_b in found:
-                    for x in a[group_a]:
-                        for y in b[group_b]:
-                            linked[x * PAIR + y] = linked.get(x * PAIR + y, 0) + 1
-                text = ";".join(f"{','.join(map(str, a[g]))}|{','.join(map(str, b[h]))}" for g, h in found)
-                self.groups.append(text.encode())
-                counts += len(a), len(b), len(found), sum(linked.values())
-            else:
-                self.groups.append(None)
-                counts += 0, 0, 0, 0
-            pairs.append(list(linked))
-            links += linked.values()
-        sizes = np.fromiter(map(len, pairs), np.int64)
-        self.counts.extend(np.array(counts, np.int64), np.full(len(parts), 4))
-        self.pairs.extend(np.array([p for own in pairs for p in own], np.int64), sizes)
-        self.links.extend(np.array(links, np.int64), sizes)
+    def clear(self, bits: int = 22) -> None:
+        self.rows, self.counts, self.groups = WordRows(bits), Lists(np.int32), []
+        self.pairs, self.links = Lists(np.int64), Lists(np.int32)
+
+    def _encode_b(self, parts: list[str]) -> list[list[int]]:
+        """The model puts a space before every text. A part without one is encoded after a letter, which stays apart."""
+        found = self.model.encode([part[1:] if part[0] == " " else "a" + part for part in parts], num_threads=1)
+        lone = [self.model.piece_to_id(SPACE)]  # the model puts none before an empty text
+        return [(ids or lone) if part[0] == " " else ids[1:] for part, ids in zip(parts, found)]
+
+    def _learn(self, parts: list[bytes]) -> None:
+        """Align new parts, all in one go, as both tokenizers end a token with each. n_a is 0 where one does not give its bytes back."""
+        words = [part.decode() for part in parts]
+        lists = self.encoder._encode_parts(words), self._encode_b(words)
+        sizes = np.fromiter(map(len, parts), np.int64)
+        exact = np.ones(len(parts), bool)
+        for ids, known in zip(lists, (self.a, self.b)):
+            given = known.bytes.take(np.fromiter((k for own in ids for k in own), np.int64))[0].tobytes()
+            ends = np.cumsum([0, *(int(known.sizes[own].sum()) for own in ids)]).tolist()
+            exact &= np.fromiter((given[x:y] == part for x, y, part in zip(ends, ends[1:], parts)), bool, len(parts))
+        (ids_a, n_a), (ids_b, n_b) = (
+            (np.fromiter((k for own, ok in zip(ids, exact) if ok for k in own), np.int64), np.fromiter(map(len, ids), np.int64) * exact)
+            for ids in lists
+        )
+        ends_a, ends_b = align(np.cumsum(self.a.sizes[ids_a]).tolist(), np.cumsum(self.b.sizes[ids_b]).tolist())
+        in_a, in_b = np.diff(ends_a, prepend=0), np.diff(ends_b, prepend=0)  # tokens of each group
+        groups = np.arange(len(in_a))
+        group_a, group_b = np.repeat(groups, in_a), np.repeat(groups, in_b)
+        part_of_a = np.repeat(np.arange(len(parts)), n_a)
+        part_of_group = part_of_a[np.array(ends_a, np.int64) - 1]
+
+        # Every token of a group's first side with every one of its second.
+        mates = in_b[group_a]
+        first_mate = (np.array(ends_b, np.int64) - in_b)[group_a]
+        place = np.arange(mates.sum()) - np.repeat(np.cumsum(mates) - mates, mates)
+        pairs = np.repeat(ids_a, mates) * PAIR + ids_b[np.repeat(first_mate, mates) + place]
+        part_of_pair = np.repeat(part_of_a, mates)
+        order = np.lexsort((pairs, part_of_pair))
+        pairs, part_of_pair = pairs[order], part_of_pair[order]
+        heads = np.flatnonzero((np.diff(pairs, prepend=-1) != 0) | (np.diff(part_of_pair, prepend=-1) != 0))
+        held = np.bincount(part_of_pair[heads], minlength=len(parts))
+        self.pairs.extend(pairs[heads], held)
+        self.links.extend(np.diff(np.append(heads, len(pairs))), held)
+
+        # The groups as text: ids of the first side, then of the second, each with the mark that follows it.
+        last_a, last_b = (np.diff(group, append=-1) != 0 for group in (group_a, group_b))
+        in_order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        texts = [known.text.take(ids + last * len(known.sizes)) for known, ids, last in ((self.a, ids_a, last_a), (self.b, ids_b, last_b))]
+        both = Lists(np.uint8)
+        for text, at in texts:
+            both.extend(text, np.diff(at))
+        text, at = both.take(in_order)
+        text, at = text.tobytes(), at[np.concatenate([[0], np.cumsum(n_a + n_b)])].tolist()
+        self.groups += [text[x:y] for x, y in zip(at, at[1:])]
+        counts = [n_a, n_b, np.bincount(part_of_group, minlength=len(parts)), np.bincount(part_of_a, mates, len(parts))]
+        self.counts.extend(np.stack(counts, axis=1).ravel(), np.full(len(parts), 4))
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row of every part of the texts, and where each text's begin. Texts without tokens have no parts."""
         spaced = pa.array([" " + t if t else "" for t in texts.to_pylist()], pa.large_string())
-        cut = Cut(spaced, before=" \n" if self.cuts else "")
+        cut = Cut(spaced, punctuation=self.cuts, before=" \n" if self.cuts else "")
         hashes = cut.hashes()
         rows = self.rows.find(hashes)
         new = first_of_each(hashes, rows)
         if len(new):
             if len(new) > self.rows.room or self.pairs.starts[self.pairs.count] > 16_000_000:
-                self.clear(max(21, (4 * len(hashes)).bit_length()))
+                self.clear(max(22, (4 * len(hashes)).bit_length()))
                 new = np.unique(hashes, return_index=True)[1]
-            self._learn([cut.part(k).decode() for k in new.tolist()])
+            self._learn([cut.part(k) for k in new.tolist()])
             self.rows.add(hashes[new])
             rows = self.rows.find(hashes)
         counts, first = np.diff(cut.first), cut.first
@@ -130,14 +155,31 @@ class Aligner:
             first = np.concatenate([[0], np.cumsum(np.where(broken, 0, counts))])
         return rows, first
 
-    def pairs_of(self, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct pairs, as text numbers and pairs."""
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        text, rows = np.divmod(np.unique(text * self.counts.count + rows), self.counts.count)
-        pairs, at = self.pairs.take(rows)
-        known, pair = np.unique(pairs, return_inverse=True)
-        both = np.unique(np.repeat(text, np.diff(at)) * len(known) + pair)
-        return both // max(len(known), 1), known[both % max(len(known), 1)]
+    def linked(self, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's distinct pairs, how many links of the text each stands for, and where a text's pairs begin."""
+        texts = len(first) - 1
+        words, times = _summed(np.repeat(np.arange(texts), np.diff(first)) * self.counts.count + rows, None)
+        text, rows = np.divmod(words, max(self.counts.count, 1))
+        (pairs, at), (links, _) = self.pairs.take(rows), self.links.take(rows)
+        size = np.diff(at)
+        known = np.sort(pairs)
+        known = known[np.diff(known, prepend=-1) != 0]
+        keys = np.repeat(text, size) * len(known) + np.searchsorted(known, pairs)
+        keys, links = _summed(keys, links * np.repeat(times, size))
+        return known[keys % max(len(known), 1)], links, np.searchsorted(keys, np.arange(texts + 1) * len(known))
+
+
+def _summed(keys: np.ndarray, values: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the sum of each one's values, or how often it occurs."""
+    if values is None:
+        keys = np.sort(keys)
+    else:
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+    heads = np.flatnonzero(np.diff(keys, prepend=-1))
+    if values is None:
+        return keys[heads], np.diff(np.append(heads, len(keys)))
+    return keys[heads], np.add.reduceat(values, heads) if len(heads) else values
 
 
 @cache
@@ -146,7 +188,33 @@ def aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-def pair_counts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
+def align_documents(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
+    """Align every text: an ALIGNED row for each row of `docs`, to be stored for the functions below.
+
+    n_links counts the linked pairs of tokens; `pairs` lists the distinct pairs
+    of ids among them and `links` how often each occurs. Null and empty texts,
+    and texts that a tokenizer does not give back byte by byte, have zeros, an
+    empty hash and no pairs. Repeated rows are aligned each for itself, other
+    columns of `docs` are ignored and an empty table gives no rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                known = aligner(path_a, path_b)
+                rows, first = known.read(part["text"])
+                counts = known.counts.values[: 4 * known.counts.count].reshape(-1, 4)[rows]
+                groups, at = list(map(known.groups.__getitem__, rows.tolist())), first.tolist()
+                digests = [sha256(b"".join(groups[x:y])[:-1]).hexdigest() if y > x else "" for x, y in zip(at, at[1:])]
+                pairs, links, ends = known.linked(rows, first)
+                columns = [part["row"], part["doc_id"], *(pa.array(sum_by_text(c, first).astype(np.int64)) for c in counts.T), pa.array(digests, pa.string())]
+                columns += [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (pairs, links.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in ALIGNED.split(", ")])
+
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(run, ALIGNED)
+
+
+def pair_counts(aligned: DataFrame) -> DataFrame:
     """For every linked pair of ids, the number of documents that hold it: pair, docs, best.
 
     `best` marks the pairs with the highest count of their first id, ties
@@ -155,100 +223,46 @@ def pair_counts(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty(0, np.int64), np.empty(0, np.int64)
-
-        def merged(parts):
-            pairs, place = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
-            return pairs, np.bincount(place, np.concatenate([n for _, n in parts]), len(pairs)).astype(np.int64)
-
         for batch in batches:
-            for part in slices(batch, "text"):
-                known = aligner(path_a, path_b)
-                _, pairs = known.pairs_of(*known.read(part["text"]))
-                held = merged([held, np.unique(pairs, return_counts=True)])
-                if len(held[0]) > HELD_PAIRS:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, held)), ["pair", "docs"])
-                    held = np.empty(0, np.int64), np.empty(0, np.int64)
+            pairs, docs = _summed(batch["pairs"].flatten().to_numpy(), None)
+            held = _summed(np.concatenate([held[0], pairs]), np.concatenate([held[1], docs]))
+            if len(held[0]) > HELD_PAIRS:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, held)), ["pair", "docs"])
+                held = np.empty(0, np.int64), np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays(list(map(pa.array, held)), ["pair", "docs"])
 
-    counts = docs.select("text").mapInArrow(count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
+    counts = aligned.select("pairs").mapInArrow(count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
     own = Window.partitionBy(F.floor(F.col("pair") / PAIR))  # at most as many rows as the second vocabulary has ids
     return counts.withColumn("best", F.col("docs") == F.max("docs").over(own))
 
 
-def align_documents(docs: DataFrame, counts: DataFrame, path_a: str, path_b: str, most: int = BROADCAST_PAIRS) -> DataFrame:
-    """Align every text: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256.
+def with_counts(aligned: DataFrame, counts: DataFrame, most: int = BROADCAST_PAIRS) -> DataFrame:
+    """Stored ALIGNED rows with n_best and count_sum in place of row, pairs and links.
 
-    `counts` is a stored table of `pair_counts`. n_links counts the linked pairs of
-    tokens, n_best those whose ids are a best pair, and count_sum adds up their
-    document counts. Null and empty texts, and texts that a tokenizer does not
-    give back byte by byte, have zeros and an empty hash. Repeated rows are
-    aligned each for itself, other columns of `docs` are ignored and an empty
-    table gives no rows. With more than `most` pairs, counts are joined to the
-    documents' pairs instead of being sent to every worker.
+    `counts` is a stored table of `pair_counts`. n_best is the number of links
+    whose ids are a best pair, count_sum adds up the document counts of all
+    links. With more than `most` pairs, counts are joined to the documents'
+    pairs instead of being sent to every worker.
     """
+    kept = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
     if counts.count() > most:
-        return _aligned_by_join(docs, counts, path_a, path_b)
+        held = aligned.select("row", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("links").alias("n"))))
+        sums = held.join(counts, "pair").groupBy("row").agg(
+            F.sum(F.when(F.col("best"), F.col("n"))).alias("n_best"), F.sum(F.col("n") * F.col("docs")).alias("count_sum")
+        )
+        summed = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+        return aligned.drop("pairs", "links").join(sums, "row", "left").select(*kept, *summed, "groups_sha256")
     table = counts.orderBy("pair").toArrow()
-    arrays = [table[c].to_numpy() for c in ("pair", "docs", "best")]
-    sent = docs.sparkSession.sparkContext.broadcast(arrays)
-
-    def describe(known: Aligner, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs, documents, best = sent.value
-        words, word = np.unique(rows, return_inverse=True)
-        held, at = known.pairs.take(words)
-        links, place = known.links.take(words)[0], np.searchsorted(pairs, held)
-        of_word = (sum_by_text(links * values[place], at) for values in (best, documents))
-        return tuple(sum_by_text(x[word], first).astype(np.int64) for x in of_word)
+    sent = aligned.sparkSession.sparkContext.broadcast([table[c].to_numpy() for c in ("pair", "docs", "best")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, docs, best = sent.value
         for batch in batches:
-            for part in slices(batch, "text"):
-                known = aligner(path_a, path_b)
-                rows, first = known.read(part["text"])
-                scored = describe(known, rows, first)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *_counts(known, rows, first), *map(pa.array, scored), _digests(known, rows, first)],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
-                )
-
-    schema = f"doc_id long, {COUNTS}, n_best long, count_sum long, groups_sha256 string"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
-
-
-def _counts(known: Aligner, rows: np.ndarray, first: np.ndarray) -> list[pa.Array]:
-    each = known.counts.values[: 4 * known.counts.count].reshape(-1, 4)[rows]
-    return [pa.array(sum_by_text(column, first).astype(np.int64)) for column in each.T]
-
-
-def _digests(known: Aligner, rows: np.ndarray, first: np.ndarray) -> pa.Array:
-    groups, at = list(map(known.groups.__getitem__, rows.tolist())), first.tolist()
-    return pa.array([sha256(b";".join(groups[a:b])).hexdigest() if b > a else "" for a, b in zip(at, at[1:])], pa.string())
-
-
-def _aligned_by_join(docs: DataFrame, counts: DataFrame, path_a: str, path_b: str) -> DataFrame:
-    """The same rows for any number of pairs: every document's pairs are shuffled to their counts and added up."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                known = aligner(path_a, path_b)
-                rows, first = known.read(part["text"])
-                held, at = known.pairs.take(rows)
-                ends = np.append(at, at[-1])[first] if len(rows) else np.zeros(len(first), np.int64)
-                links = known.links.take(rows)[0]
-                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (held, links)]
-                yield pa.RecordBatch.from_arrays(
-                    [part["row"], part["doc_id"], *_counts(known, rows, first), _digests(known, rows, first), *lists],
-                    ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "links"],
-                )
-
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    schema = f"row long, doc_id long, {COUNTS}, groups_sha256 string, pairs array<long>, links array<long>"
-    aligned = numbered.mapInArrow(run, schema)
-    held = aligned.select("row", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("links").alias("n"))))
-    sums = held.join(counts, "pair").groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("n"))).alias("n_best"), F.sum(F.col("n") * F.col("docs")).alias("count_sum")
-    )
-    summed = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
-    kept = ["doc_id", "n_a", "n_b", "n_groups", "n_links", *summed, "groups_sha256"]
-    return aligned.drop("pairs", "links").join(sums, "row", "left").select(*kept)
+            links, first = batch["links"].flatten().to_numpy().astype(np.int64), batch["links"].offsets.to_numpy()
+            place = np.searchsorted(pairs, batch["pairs"].flatten().to_numpy())
+            sums = [pa.array(sum_by_text(links * x[place], first - first[0]).astype(np.int64)) for x in (best, docs)]
+            columns = [batch[c] for c in kept] + sums + [batch["groups_sha256"]]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "n_best", "count_sum", "groups_sha256"])
+
+    schema = ", ".join(f"{c} long" for c in [*kept, "n_best", "count_sum"]) + ", groups_sha256 string"
+    return aligned.drop("row").mapInArrow(run, schema)

@@ -119,10 +119,12 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of two tokenizers that cover the same text, for all documents, and how usual their links are."""
-    docs, path = documents(spark, folder), new_run_folder(spark, "pair_counts")
+    path = new_run_folder(spark, "aligned_tokens")
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    alignment.pair_counts(docs, *files).write.parquet(path)
-    return alignment.align_documents(docs, spark.read.parquet(path), *files)
+    alignment.align_documents(documents(spark, folder), *files).write.parquet(f"{path}/documents")
+    aligned = spark.read.parquet(f"{path}/documents")
+    alignment.pair_counts(aligned).write.parquet(f"{path}/pairs")
+    return alignment.with_counts(aligned, spark.read.parquet(f"{path}/pairs"))
 
 
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:

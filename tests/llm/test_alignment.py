@@ -72,8 +72,10 @@ def test_alignment_equals_that_of_whole_texts(spark, odd_docs, most):
     docs = spark.createDataFrame([(100 + k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     docs = docs.unionByName(odd_docs.select("doc_id", "text").where("length(text) < 9000 or text is null"))
     path = new_run_folder(spark, "test-pairs")
-    alignment.pair_counts(docs, A, B).write.parquet(path)
-    found = alignment.align_documents(docs, spark.read.parquet(path), A, B, most=most)
+    alignment.align_documents(docs, A, B).write.parquet(f"{path}/documents")
+    aligned = spark.read.parquet(f"{path}/documents")
+    alignment.pair_counts(aligned).write.parquet(f"{path}/pairs")
+    found = alignment.with_counts(aligned, spark.read.parquet(f"{path}/pairs"), most=most)
     assert found.columns == COLUMNS
     assert ordered(found.collect()) == ordered(described(docs.collect()))
 
@@ -83,5 +85,5 @@ def test_real_documents_and_an_empty_table(spark, no_docs):
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert ordered(jobs.aligned_tokens(spark, folder).collect()) == ordered(described(jobs.documents(spark, folder).collect()))
-    counts = alignment.pair_counts(no_docs, A, B)
-    assert counts.count() == 0 and alignment.align_documents(no_docs, counts, A, B).count() == 0
+    nothing = alignment.align_documents(no_docs, A, B)
+    assert alignment.with_counts(nothing, alignment.pair_counts(nothing)).count() == 0
