@@ -81,23 +81,30 @@ FROM t
 """)
 
 
-def _dates(clean: DataFrame) -> DataFrame:
-    return daily_means(clean).select("date")
+def stored_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The national daily means, stored once so that every step reads this small table and not the delivery."""
+    return _stored(daily_means(cleaned(spark, folder)), "national_days")
+
+
+def _stored(rows: DataFrame, job: str) -> DataFrame:
+    path = storage.new_run_folder(rows.sparkSession, job)
+    storage.write_parquet(rows, path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     """Index and one-hot slots of day, month and year for each daily-series date."""
-    return features.calendar_features(_dates(cleaned(spark, folder)))
+    return features.calendar_features(stored_days(spark, folder).select("date"))
 
 
 def fourier_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Day of year and the yearly sin/cos regressors of each daily-series date."""
-    return features.fourier_terms(_dates(cleaned(spark, folder)))
+    return features.fourier_terms(daily_means(cleaned(spark, folder)).select("date"))
 
 
 def _trees(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    clean = cleaned(spark, folder)
-    return trees.tree_forecast(national_series(clean), model, dates=_dates(clean))
+    days = stored_days(spark, folder)
+    return trees.tree_forecast(wide_to_long(days), model, dates=days)
 
 
 def decision_tree_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,24 +124,28 @@ def boosted_trees_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The training-period mean as a constant forecast of the test years, with errors."""
-    return evaluation.training_mean_forecast(national_series(cleaned(spark, folder)))
+    return evaluation.training_mean_forecast(wide_to_long(stored_days(spark, folder)))
 
 
 def arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Fourier regression with ARIMA errors per pollutant, forecasting 2015-2016, with errors."""
-    return arima.arima_forecast(national_series(cleaned(spark, folder)))
+    return arima.arima_forecast(wide_to_long(stored_days(spark, folder)))
+
+
+def state_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state's daily means, stored once: state, pollutant, date, value."""
+    return _stored(group_day_values(cleaned(spark, folder), ["state"]), "state_days")
 
 
 def state_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The Fourier-regression ARIMA forecast fitted to every state's series in one job."""
-    values = group_day_values(cleaned(spark, folder), ["state"])
-    return arima.arima_forecast(values, ["state"])
+    return arima.arima_forecast(state_days(spark, folder), ["state"])
 
 
 def site_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The Fourier-regression ARIMA forecast fitted to every site's series in one job."""
     values = site_series(cleaned(spark, folder)).drop("lines")
-    return arima.arima_forecast(values, list(SITE_KEYS))
+    return arima.arima_forecast(_stored(values, "site_days"), list(SITE_KEYS))
 
 
 def all_series(clean: DataFrame) -> DataFrame:
@@ -168,13 +179,6 @@ def arima_model_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{path}/models")
 
 
-def stored_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The national daily means, stored once so that every model reads this small table and not the delivery."""
-    path = storage.new_run_folder(spark, "national_days")
-    storage.write_parquet(daily_means(cleaned(spark, folder)), path)
-    return spark.read.parquet(path)
-
-
 def model_forecasts(days: DataFrame) -> DataFrame:
     """Test predictions of the four models, labelled by model, from the national daily means.
 
@@ -224,10 +228,8 @@ def forecast_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """A random forest per state and pollutant on calendar features, all series in one grouped job."""
-    from airlens.operators.forest import forest_by_series
-    values = group_day_values(cleaned(spark, folder), ["state"])
-    return forest_by_series(values, ["state"])
+    """A random forest on calendar features for every state and pollutant."""
+    return trees.forests_by_series(state_days(spark, folder), ["state"], storage.new_run_folder(spark, "state_forests"))
 
 
 # Jobs of this module, by name.
