@@ -10,13 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlens.operators import arima, evaluation, features, trees
+from airlens.operators import arima, evaluation, features, next_year, trees
 from airlens.operators.bands import group_day_values
+from airlens.operators.cleaning import clean_readings
 from airlens.operators.reshape import wide_to_long
 from airlens.operators.summaries import daily_means, site_series
-from airlens.plans.cleaning import cleaned, with_clean
+from airlens.plans.cleaning import cleaned, raw, with_clean
 from airlens.plans.reports import national_series
-from airlens.schema import AQI_COLUMNS, SITE_KEYS
+from airlens.schema import AQI_COLUMNS, POLLUTANTS, SITE_KEYS
 from airlens.sources import storage
 
 MODELS = ("decision_tree", "random_forest", "boosted_trees", "arima")
@@ -202,7 +203,11 @@ def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Training actuals, test actuals and predictions of each model on one axis."""
     days = stored_days(spark, folder)
-    scored = model_forecasts(days)
+    return timeline(days, model_forecasts(days))
+
+
+def timeline(days: DataFrame, scored: DataFrame) -> DataFrame:
+    """Segments train, test and predicted of each model's series: model, pollutant, date, segment, value."""
     train = wide_to_long(days).where(F.year("date") <= 2014)
     models = F.explode(F.array(*map(F.lit, MODELS))).alias("model")
     train_rows = train.select(models, "pollutant", "date", F.lit("train").alias("segment"), "value")
@@ -232,6 +237,57 @@ def state_forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return trees.forests_by_series(state_days(spark, folder), ["state"], storage.new_run_folder(spark, "state_forests"))
 
 
+def run_forecast_suite(raw_readings: DataFrame, root: str, regressors: dict = trees.REGRESSORS) -> DataFrame:
+    """Clean a delivery once, then fit, store and score all four models; fail before any work if `root` exists.
+
+    Written under `root`: `days` (the national daily means), `models/` with each
+    fitted model, `predictions` (made by the stored models) and `timeline`.
+    Returns model, pollutant, n_train, n_test and the errors rounded to two
+    decimals for every model and pollutant, also those without values.
+    """
+    spark = raw_readings.sparkSession
+    if storage.exists(spark, root):
+        raise FileExistsError(f"forecast folder already exists: {root}")
+    storage.write_parquet(daily_means(clean_readings(raw_readings)), f"{root}/days")
+    days = spark.read.parquet(f"{root}/days")
+    series = wide_to_long(days)
+    test = series.where(F.year("date") > 2014)
+    scored = []
+    for name, regressor in regressors.items():
+        models = trees.fit_by_year(series, name, regressor=regressor(), dates=days)
+        trees.store_pipelines(models, f"{root}/models/{name}")
+        loaded = trees.load_pipelines(models, f"{root}/models/{name}")
+        predicted = trees.predict(loaded, test.withColumnRenamed("value", "actual"))
+        scored.append(evaluation.with_errors(predicted).withColumn("model", F.lit(name)))
+    rows = features.split_by_date(series)
+    storage.write_parquet(arima.fit_models(rows.where("split = 'train'")), f"{root}/models/arima")
+    predicted = arima.score_models(spark.read.parquet(f"{root}/models/arima"), rows.where("split = 'test'"))
+    scored.append(predicted.withColumn("model", F.lit("arima")))
+    columns = ["model", "pollutant", "date", "actual", "prediction", "rmse", "mae"]
+    storage.write_parquet(reduce(DataFrame.unionByName, [s.select(*columns) for s in scored]), f"{root}/predictions")
+    predictions = spark.read.parquet(f"{root}/predictions")
+    storage.write_parquet(timeline(days, predictions), f"{root}/timeline")
+
+    every = spark.createDataFrame([(m, p) for m in MODELS for p in POLLUTANTS], "model string, pollutant string")
+    trained = series.where(F.year("date") <= 2014).groupBy("pollutant").agg(F.count("*").alias("n_train"))
+    errors = predictions.groupBy("model", "pollutant").agg(
+        F.count("*").alias("n_test"), F.max("rmse").alias("rmse"), F.max("mae").alias("mae"))
+    summary = every.join(trained, "pollutant", "left").join(errors, ["model", "pollutant"], "left")
+    return evaluation.rounded_errors(summary.fillna(0, ["n_train", "n_test"])).select(
+        "model", "pollutant", "n_train", "n_test", "rmse", "mae")
+
+
+def forecast_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, store and score all four models on one cleaning of the delivery; their errors as published."""
+    return run_forecast_suite(raw(spark, folder), storage.new_run_folder(spark, "forecast_suite"))
+
+
+def next_year_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pollutant's national daily AQI for the year after the data ends, by the model that did best on the last year."""
+    path = storage.new_run_folder(spark, "next_year")
+    return next_year.forecast_next_year(wide_to_long(stored_days(spark, folder)), path)
+
+
 # Jobs of this module, by name.
 JOBS = (
     "calendar_features",
@@ -248,4 +304,6 @@ JOBS = (
     "actual_vs_predicted",
     "forecast_timeline",
     "forecast_model_comparison",
+    "forecast_suite",
+    "next_year_forecast",
 )
