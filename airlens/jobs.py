@@ -1,8 +1,8 @@
 """Catalogue of the end-to-end jobs by name."""
 
-from airlens.plans import cleaning, exports, feed, forecasts, quality, reports, streams
+from airlens.plans import cleaning, exports, feed, forecasts, quality, reports, sites, streams
 
-_MODULES = (cleaning, reports, quality, feed, forecasts, exports, streams)
+_MODULES = (cleaning, reports, quality, feed, forecasts, exports, sites, streams)
 
 
 def catalogue() -> dict:
