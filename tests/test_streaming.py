@@ -8,7 +8,8 @@ import pytest
 
 from airlens.operators import cleaning, feed
 from airlens.plans import streams
-from airlens.streaming import jobs
+from airlens.schema import TEXT_COLUMNS
+from airlens.streaming import clean_table, jobs
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -116,3 +117,27 @@ def test_compaction_keeps_the_tables_and_later_batches_stack_on_it(spark, delive
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     con = duck_for(small)
     assert_same_rows(jobs.read_merged(spark, f"{state}/merge"), con.sql(streams.STREAM_MERGE_FEED_SQL))
+
+
+def test_a_site_enters_and_leaves_the_stored_table_as_years_arrive(spark, delivery):
+    source, _ = delivery
+    state = tempfile.mkdtemp(prefix="airlens-state-")
+
+    def arrive(number, site, years):
+        # Made-up lines: one a year.
+        rows = [("S", "01", "C", "001", "T", site, f"{y}-05-0{number}", "1", "2", "3", "4") for y in years]
+        table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in TEXT_COLUMNS)).toPandas()
+        table.to_parquet(os.path.join(source, f"aqi_readings-{number}.parquet"), index=False)
+        jobs.stream_clean_readings(spark, source, state)
+        stored = jobs.read_clean(spark, state).groupBy("site_num").count().collect()
+        return {r.site_num: r["count"] for r in stored}
+
+    assert arrive(1, "0001", range(2010, 2016)) == {}
+    assert arrive(2, "0002", range(2010, 2017)) == {"0002": 7}
+    assert arrive(3, "0001", [2016]) == {"0001": 7, "0002": 7}
+    assert arrive(4, "0002", [2016, 2016]) == {"0001": 7, "0002": 9}
+    assert arrive(5, "0002", [2017]) == {"0001": 7}
+    # A batch that is applied again after a stop changes nothing.
+    lines = cleaning.filtered_lines(spark.read.parquet(f"{source}/aqi_readings-5.parquet"))
+    clean_table.update(lines, f"{state}/clean", 4, None, None, None)
+    assert jobs.read_clean(spark, state).count() == 7
