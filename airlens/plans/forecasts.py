@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airlens.operators import arima, evaluation, features, next_year, trees
+from airlens.operators import arima, drift, evaluation, features, next_year, trees
 from airlens.operators.bands import group_day_values
 from airlens.operators.cleaning import clean_readings
 from airlens.operators.reshape import wide_to_long
@@ -288,6 +288,12 @@ def next_year_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return next_year.forecast_next_year(wide_to_long(stored_days(spark, folder)), path)
 
 
+def refit_drifted_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry every state's stored forecast model into 2016, fitting only those again whose series drifted in 2015."""
+    path = storage.new_run_folder(spark, "carried_forecasts")
+    return drift.carry_forward(state_days(spark, folder), ["state", "pollutant"], path)
+
+
 # Jobs of this module, by name.
 JOBS = (
     "calendar_features",
@@ -306,4 +312,5 @@ JOBS = (
     "forecast_model_comparison",
     "forecast_suite",
     "next_year_forecast",
+    "refit_drifted_forecasts",
 )

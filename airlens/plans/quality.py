@@ -119,7 +119,7 @@ def validate_raw_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns of the delivery hold numbers, with the lines that are missing, numbers and neither."""
-    return quality.numeric_columns(tables.read_table(spark, folder, tables.READINGS))
+    return quality.numeric_columns(tables.read_columns(spark, tables.readings_path(spark, folder)))
 
 
 def quarantine_bad_readings(spark: SparkSession, folder: str) -> DataFrame:

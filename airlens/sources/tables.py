@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.schema import RAW_COLUMNS, TEXT_COLUMNS
-from airlens.sources.storage import CSV_READ, exists
+from airlens.sources import csv_records
+from airlens.sources.storage import exists, new_run_folder
 
 READINGS = "aqi_readings"
 FEED = "aqi_feed"
@@ -34,29 +35,40 @@ def column_name(header: str) -> str:
     return name if name in RAW_COLUMNS else header
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The raw delivery at `path`, every analysis column as text.
+def read_columns(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of the delivery at `path`: text from CSV, as stored from Parquet.
 
     CSV is read with its header and no type inference, so codes keep their
     leading zeros; headers such as "State Code" or "NO2 AQI" are known too, and
-    quoted text may hold commas, quotes and line breaks. Parquet columns are selected by name and the analysis
-    columns cast to text.
+    quoted text may hold commas, quotes and line breaks. It is parsed once, into
+    a new table, which leaves out records with too few or too many fields.
     """
-    if path.rstrip("/").lower().endswith(".csv"):
-        df = spark.read.options(**CSV_READ).csv(path)
-        df = df.toDF(*[column_name(c) for c in df.columns])
-    else:
-        df = spark.read.parquet(path)
+    if not path.rstrip("/").lower().endswith(".csv"):
+        return spark.read.parquet(path)
+    stored = new_run_folder(spark, "csv_records")
+    csv_records.store_records(spark, path, stored)
+    df = csv_records.whole_records(spark, stored)
+    return df.toDF(*[column_name(c) for c in df.columns])
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """The raw delivery at `path`, Parquet or CSV, every analysis column as text and bound by its name."""
+    df = read_columns(spark, path)
     return df.withColumns(
         {c: F.col(c).cast("string") for c in TEXT_COLUMNS if c in df.columns}
     )
 
 
-def read_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings delivery of a folder, Parquet or else CSV, analysis columns as text."""
+def readings_path(spark: SparkSession, folder: str) -> str:
+    """Where the readings delivery of a folder lies, as Parquet or else as CSV."""
     path = table_path(folder, READINGS)
     delivered = f"{folder.rstrip('/')}/{READINGS}.csv"
-    return read_raw(spark, delivered if exists(spark, delivered) and not exists(spark, path) else path)
+    return delivered if exists(spark, delivered) and not exists(spark, path) else path
+
+
+def read_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings delivery of a folder, analysis columns as text."""
+    return read_raw(spark, readings_path(spark, folder))
 
 
 def load_raw_readings(raw: DataFrame) -> DataFrame:
