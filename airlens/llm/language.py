@@ -122,9 +122,9 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Each text's language, the share of its words' probability that it holds, and the words' fit.
 
-        The fit is the mean probability of each word's own likeliest language. It
-        is high for clean text in any mix of languages and low for words that
-        tell of none.
+        Languages that hold equal shares rank in alphabetical order. The fit is the
+        share of a text's short letter sequences that the model has met. It is high
+        for text in any mix of known languages and low for letters at random.
         """
         found = Words(texts, LETTERS)
         words = self.label(found)
@@ -132,13 +132,26 @@ class LanguageModel:
             return [NO_LANGUAGE] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         running = np.concatenate([np.zeros((1, words.shape[1])), np.cumsum(words, axis=0)])
         shares = (running[found.first[1:]] - running[found.first[:-1]]) / np.maximum(found.counts, 1)[:, None]
-        fits = sum_by_text(words.max(axis=1), found.first) / np.maximum(found.counts, 1)
+        fits = self._familiar(found)
         best = shares.argmax(axis=1)
         lettered = _lettered(found, texts)
         named = [self.languages[b] if has else NO_LANGUAGE for b, has in zip(best.tolist(), lettered.tolist())]
         return named, *(np.where(lettered, np.clip(x, 0, 1), 0.0) for x in (shares.max(axis=1), fits))
 
 
+    def _familiar(self, found: Words) -> np.ndarray:
+        """The share of each text's three- and four-letter sequences with a learned weight, less what chance would give."""
+        met = (self.table != 0).any(axis=1)
+        known, every = np.zeros(len(found)), np.zeros(len(found))
+        for size, (slots, first, last) in zip(GRAMS, _slots(found)):
+            if size > 2:
+                running = np.concatenate([[0], np.cumsum(met[slots])])
+                known += running[last] - running[first]
+                every += last - first
+        share = sum_by_text(known, found.first) / np.maximum(sum_by_text(every, found.first), 1)
+        return (share - met.mean()) / max(1 - met.mean(), 0.05)
+
+
 def _begins(found: Words) -> np.ndarray:
     begins = np.zeros(len(found), bool)
     begins[found.first[:-1][found.counts > 0]] = True
@@ -154,11 +167,12 @@ def _lettered(found: Words, texts: pa.Array) -> np.ndarray:
     return has
 
 
-def learn(docs: DataFrame, rows: int = 1_500, words: int = 40) -> LanguageModel:
-    """Fit on a run of `words` words from about `rows` documents of each language.
+def learn(docs: DataFrame, rows: int = 150, words: int = 40) -> LanguageModel:
+    """Fit on the whole texts of about `rows` documents of each language.
 
-    `docs` needs doc_id, text and lang; rows without a language are left out. Runs
-    of different languages are strung together, so changes are learned too.
+    `docs` needs doc_id, text and lang; rows without a language are left out.
+    Texts are cut into runs of `words` words, and runs of different languages
+    strung together, so changes are learned too.
     """
     known = docs.where("lang is not null and text is not null")
     counts = {lang: n for lang, n in known.groupBy("lang").count().collect()}
@@ -172,17 +186,16 @@ def learn(docs: DataFrame, rows: int = 1_500, words: int = 40) -> LanguageModel:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = Words(part["text"], LETTERS)
-                runs = []
-                for first, count, at in zip(found.first.tolist(), found.counts.tolist(), part["draw"].to_pylist()):
-                    start = first + int(at * max(1, count - words + 1))
-                    last = min(start + words, first + count) - 1
-                    runs.append(found.data[found.starts[start] : found.ends[last]].tobytes() if count else b"")
-                yield pa.RecordBatch.from_arrays([part["lang"], pa.array(runs, pa.binary())], ["lang", "run"])
+                langs, runs = [], []
+                for lang, first, last in zip(part["lang"].to_pylist(), found.first.tolist(), found.first[1:].tolist()):
+                    for start in range(first, last, words):
+                        end = min(start + words, last) - 1
+                        langs.append(lang)
+                        runs.append(found.data[found.starts[start] : found.ends[end]].tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(runs, pa.binary())], ["lang", "run"])
 
     chosen = known.where(draw < share[F.col("lang")])
-    # A second draw places the run; the first one is small for every chosen document.
-    place = F.pmod(F.xxhash64(F.lit(SEED + 1), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = chosen.select("text", "lang", place.alias("draw")).mapInArrow(run, "lang string, run binary").toArrow()
+    sample = chosen.select("text", "lang").mapInArrow(run, "lang string, run binary").toArrow()
     order = np.random.default_rng(SEED).permutation(len(sample))
     sample = sample.take(pa.array(order)).combine_chunks()
     labels = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()], int)
@@ -243,7 +256,7 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     Null texts and texts without a letter are `und` with score and fit 0. The score
     of others is the share of their words that is in the predicted language; the fit
-    tells how clearly each word is in some language, whichever it is.
+    is the share of their letter sequences that known languages have.
     """
 
     def predicted(texts: pa.Array) -> pa.Array:

@@ -63,6 +63,33 @@ def test_clean_text_in_many_languages_is_kept(spark):
     assert kept == {*range(400), 1000}
 
 
+def test_random_letters_go_and_missing_languages_are_filled_in(spark, two_languages):
+    rng = np.random.default_rng(9)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    rows = [(900 + k, " ".join("".join(rng.choice(letters, rng.integers(2, 9))) for _ in range(40)), None) for k in range(20)]
+    rows += [(950, " ".join(EN[:8] + DE[:7]), None), (951, None, "en"), (952, "", None), (953, " ".join(EN), None)]
+    docs = two_languages.union(spark.createDataFrame(rows, two_languages.schema))
+    docs = docs.selectExpr("*", "doc_id as found", "text as row", "1 as _hash")  # names that the stages use themselves
+    kept = corpus_pipeline.with_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = {r.doc_id: r for r in kept.collect()}
+    assert found.keys() == {*range(200), 950, 953}
+    assert found[953].lang == "en" and found[950].lang in ("en", "de") and found[3].lang == "de" and found[3].found == 3
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.with_language(spark, unlabelled, "").count() == docs.count()
+    assert corpus_pipeline.with_language(spark, docs.limit(0), "").count() == 0
+
+
+def test_other_stages_keep_columns_of_any_name(spark, odd_docs, no_docs):
+    names = ["copies", "size", "target", "_draw", "_hash", "_kept", "row", "root"]
+    for docs in (odd_docs.drop("size"), no_docs.drop("size")):
+        clashing = docs.withColumns({name: F.lit(name) for name in names})
+        for stage in (corpus_pipeline.without_near_duplicates, corpus_pipeline.mixed):
+            got = stage(spark, clashing, "")
+            assert got.columns == clashing.columns
+            assert all(r[name] == name for r in got.collect() for name in names)
+
+
 def test_toxic_words_are_learned_from_positive_and_unlabelled_text(spark, odd_docs, no_docs):
     # Made-up abuse: "grumbolt" and its forms mark toxic documents.
     rng = np.random.default_rng(4)
