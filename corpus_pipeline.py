@@ -4,11 +4,15 @@ Each stage is a function of (spark, docs, folder): it takes the documents that
 the stage before it kept and returns those it keeps, with the same columns. The
 last stage returns the pieces of the training sequences. `folder` holds the
 tables `documents` and `labels`.
+
+Documents need doc_id, text, lang and source; any other columns pass unchanged,
+whatever their names. A null text counts as empty. Repeated rows are documents of
+their own until near-duplicates are removed, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.llm import jobs
@@ -21,10 +25,15 @@ from airlens.llm.toxicity import toxicity
 from airlens.sources.storage import new_run_folder
 
 TOXIC_FROM = 0.5
-# A text whose words fit no known language better than this is no usable prose; a mix of languages is.
+# A text with fewer letter sequences of known languages than this is no usable prose; a mix of languages is.
 LEAST_LANGUAGE_FIT = 1 / 3
 
 
+def whole_row() -> Column:
+    """All columns of a document as one, so that those a stage adds cannot clash with them."""
+    return F.struct("*").alias("row")
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model of the labelled toxic ones does not find toxic."""
     model = jobs.toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -32,21 +41,29 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters whose words fit languages the model knows, be it one or many."""
-    found = docs.withColumn("_found", language(F.col("text"), learn(docs)))
-    kept = (F.col("_found.lang_pred") != NO_LANGUAGE) & (F.col("_found.fit") >= LEAST_LANGUAGE_FIT)
-    return found.where(kept).drop("_found")
+    """Documents written in languages the model knows, be it one or many; a missing `lang` is filled in.
+
+    Texts without letters and letters at random go. If no document tells its
+    language, there is nothing to learn from and all stay.
+    """
+    model = learn(docs)
+    if not model.languages:
+        return docs
+    found = docs.select(whole_row(), language(F.col("text"), model).alias("found"))
+    kept = found.where((F.col("found.lang_pred") != NO_LANGUAGE) & (F.col("found.fit") >= LEAST_LANGUAGE_FIT))
+    lang = F.coalesce("row.lang", "found.lang_pred")
+    return kept.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: fingerprints of 3-word shingles, at most 3 bits apart."""
-    return keep_one_of_each(docs, shingle=3, distance=3)
+    return keep_one_of_each(docs.select(whole_row(), "doc_id", "text"), shingle=3, distance=3).select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the target weights of their sources ask for, up to twice."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mix_sources(docs).select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    mix = mix_sources(docs.select(whole_row(), "doc_id", "text", "source"))
+    return mix.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
