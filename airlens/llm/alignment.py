@@ -60,7 +60,7 @@ class Vocabulary:
 
 
 class Aligner:
-    """Aligns a byte-level tokenizer file (a) with a sentencepiece model (b), remembering up to 2 million parts."""
+    """Aligns a byte-level tokenizer file (a) with a sentencepiece model (b), remembering up to 700,000 parts."""
 
     def __init__(self, path_a: str, path_b: str):
         from sentencepiece import SentencePieceProcessor
@@ -77,7 +77,7 @@ class Aligner:
         self.cuts = all(re.fullmatch(f"{SPACE}*[^{SPACE}\n]*", p) and not re.search("[0-9A-Za-zÀ-ÿ][.,;:!?]", p) for p in pieces)
         self.clear()
 
-    def clear(self, bits: int = 22) -> None:
+    def clear(self, bits: int = 20) -> None:
         self.rows, self.counts, self.groups = WordRows(bits), Lists(np.int32), []
         self.pairs, self.links = Lists(np.int64), Lists(np.int32)
 
@@ -142,8 +142,8 @@ class Aligner:
         rows = self.rows.find(hashes)
         new = first_of_each(hashes, rows)
         if len(new):
-            if len(new) > self.rows.room or self.pairs.starts[self.pairs.count] > 16_000_000:
-                self.clear(max(22, (4 * len(hashes)).bit_length()))
+            if len(new) > self.rows.room or self.pairs.starts[self.pairs.count] > 8_000_000:
+                self.clear(max(20, (2 * len(hashes)).bit_length()))
                 new = np.unique(hashes, return_index=True)[1]
             self._learn([cut.part(k) for k in new.tolist()])
             self.rows.add(hashes[new])

@@ -26,9 +26,9 @@ SYMBOLS = {byte: 256 + k for k, byte in enumerate(sorted({*range(256)} - PRINTAB
 
 
 class WordEncoder:
-    """Encodes texts to ids. It remembers up to 2 million parts with `ids` ids in all, then starts anew."""
+    """Encodes texts to ids. It remembers up to 1.5 million parts with `ids` ids in all, then starts anew."""
 
-    def __init__(self, path: str, ids: int = 16_000_000):
+    def __init__(self, path: str, ids: int = 8_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from tokenizers import Tokenizer
 
@@ -38,7 +38,8 @@ class WordEncoder:
         probe = self.tokenizer.encode
         self.drops_white = not probe("\n ", add_special_tokens=False).ids
         self.drops_case = probe("A", add_special_tokens=False).ids == probe("a", add_special_tokens=False).ids
-        self.rows, self.ids, self.limit = WordRows(), Lists(), ids
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.rows, self.ids, self.limit = WordRows(), Lists(self.kind), ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin, with the total last; a null text has none."""
@@ -48,14 +49,14 @@ class WordEncoder:
         new = first_of_each(hashes, rows)
         if len(new):
             if len(new) > self.rows.room or self.ids.starts[self.ids.count] > self.limit:
-                self.rows, self.ids = WordRows(max(22, (4 * len(hashes)).bit_length())), Lists()
+                self.rows, self.ids = WordRows(max(21, (2 * len(hashes)).bit_length())), Lists(self.kind)
                 new = np.unique(hashes, return_index=True)[1]
             found = self._encode_parts([cut.part(k).decode() for k in new.tolist()])
-            self.ids.extend(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64))
+            self.ids.extend(np.fromiter(chain.from_iterable(found), self.kind), np.fromiter(map(len, found), np.int64))
             self.rows.add(hashes[new])
             rows = self.rows.find(hashes)
         ids, ends = self.ids.take(rows)
-        return ids, ends[cut.first]
+        return ids.astype(np.uint32), ends[cut.first]
 
     def _symbols(self, part: str) -> str | None:
         """A word of letters as the byte symbols that the model merges; None for anything the tokenizer must cut first."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,16 @@ def _slots(found: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
 
 
 def _evidence(found: Words, table: np.ndarray) -> np.ndarray:
-    """Log-scores (words, languages)."""
-    total = np.zeros((len(found), table.shape[1]))
+    """Sum of the table's rows over the features of each word: log-scores (words, languages)."""
+    return sum(_by_kind(found, table))
+
+
+def _by_kind(found: Words, table: np.ndarray) -> Iterator[np.ndarray]:
+    """The same sum for each kind of feature: letter sequences by length, then the word itself."""
     for slots, first, last in _slots(found):
         running = np.zeros((len(slots) + 1, table.shape[1]))
         np.cumsum(table[slots], axis=0, out=running[1:])
-        total += running[last] - running[first]
-    return total
+        yield running[last] - running[first]
 
 
 def _messages(evidence: np.ndarray, begins: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,11 +117,22 @@ class LanguageModel:
 
     def label(self, found: Words) -> np.ndarray:
         """Probability of each language for each word."""
+        return self._labelled(found)[0]
+
+    def _labelled(self, found: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Also how many features of each word have a learned weight, two-letter sequences left out."""
         if not len(found) or not self.languages:
-            return np.zeros((len(found), len(self.languages)))
-        forward, backward = _messages(_evidence(found, self.table), _begins(found), self.change)
+            return np.zeros((len(found), len(self.languages))), np.zeros(len(found))
+        first, *rest = _by_kind(found, np.column_stack([self.table, self.met]))
+        known = sum(rest)
+        forward, backward = _messages((first + known)[:, :-1], _begins(found), self.change)
         both = forward * backward
-        return both / both.sum(axis=1, keepdims=True)
+        return both / both.sum(axis=1, keepdims=True), known[:, -1]
+
+    @cached_property
+    def met(self) -> np.ndarray:
+        """Which features have a learned weight."""
+        return (self.table != 0).any(axis=1)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Each text's language, the share of its words' probability that it holds, and the words' fit.
@@ -127,31 +142,21 @@ class LanguageModel:
         for text in any mix of known languages and low for letters at random.
         """
         found = Words(texts, LETTERS)
-        words = self.label(found)
+        words, known = self._labelled(found)
         if not self.languages:
             return [NO_LANGUAGE] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         running = np.concatenate([np.zeros((1, words.shape[1])), np.cumsum(words, axis=0)])
         shares = (running[found.first[1:]] - running[found.first[:-1]]) / np.maximum(found.counts, 1)[:, None]
-        fits = self._familiar(found)
+        # A word of n letters, with its edges, has n three-letter and n - 1 four-letter sequences, and is a feature itself.
+        features = sum_by_text(2.0 * (found.ends - found.starts), found.first)
+        chance = self.met.mean()
+        fits = (sum_by_text(known, found.first) / np.maximum(features, 1) - chance) / max(1 - chance, 0.05)
         best = shares.argmax(axis=1)
         lettered = _lettered(found, texts)
         named = [self.languages[b] if has else NO_LANGUAGE for b, has in zip(best.tolist(), lettered.tolist())]
         return named, *(np.where(lettered, np.clip(x, 0, 1), 0.0) for x in (shares.max(axis=1), fits))
 
 
-    def _familiar(self, found: Words) -> np.ndarray:
-        """The share of each text's three- and four-letter sequences with a learned weight, less what chance would give."""
-        met = (self.table != 0).any(axis=1)
-        known, every = np.zeros(len(found)), np.zeros(len(found))
-        for size, (slots, first, last) in zip(GRAMS, _slots(found)):
-            if size > 2:
-                running = np.concatenate([[0], np.cumsum(met[slots])])
-                known += running[last] - running[first]
-                every += last - first
-        share = sum_by_text(known, found.first) / np.maximum(sum_by_text(every, found.first), 1)
-        return (share - met.mean()) / max(1 - met.mean(), 0.05)
-
-
 def _begins(found: Words) -> np.ndarray:
     begins = np.zeros(len(found), bool)
     begins[found.first[:-1][found.counts > 0]] = True

@@ -1,7 +1,7 @@
 """Fast passes over the words of many texts at once.
 
 The operators read texts as UTF-8 bytes in Arrow batches. `slices` cuts a batch
-into runs of rows of a few megabytes, so a task's memory follows the longest
+into runs of rows of about a megabyte, so a task's memory follows the longest
 text and not the batch. `Words` finds all words of such a run with NumPy and
 gives each a 64-bit hash of its bytes.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -74,7 +74,7 @@ class SpanHashes:
     """
 
     def __init__(self, data: np.ndarray):
-        self.bits = max(16, len(data).bit_length())
+        self.bits = max(21, len(data).bit_length())  # one table of powers serves nearly all
         self.running = np.zeros(len(data) + 1, np.uint64)
         terms = (data.astype(np.uint64) + np.uint64(1)) * _powers(False, self.bits)[: len(data)]
         np.cumsum(terms, out=self.running[1:])

@@ -73,20 +73,16 @@ class Cut:
 
 
 class WordRows:
-    """Numbers 0, 1, ... for 64-bit hashes other than 0, in a table of 2**bits places that is at most half full."""
+    """Numbers 0, 1, ... for 64-bit hashes other than 0, in a table of 2**bits places that is at most three quarters full."""
 
-    def __init__(self, bits: int = 22):
+    def __init__(self, bits: int = 21):
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
         self.keys, self.rows = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32)
         self.used = 0
 
     @property
     def room(self) -> int:
-        return len(self.keys) // 2 - self.used
-
-    def clear(self) -> None:
-        self.keys[:] = 0
-        self.used = 0
+        return 3 * len(self.keys) // 4 - self.used
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each hash, -1 for unknown ones."""
@@ -122,9 +118,6 @@ class Lists:
         self.values, self.starts = np.empty(1 << 16, kind), np.zeros(1 << 16, np.int64)
         self.count = 0
 
-    def clear(self) -> None:
-        self.count = 0
-
     def extend(self, values: np.ndarray, sizes: np.ndarray) -> None:
         """Append lists of the given sizes, whose values follow one another."""
         end = int(self.starts[self.count])
