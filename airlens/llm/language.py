@@ -274,4 +274,5 @@ def language(text: Column, model: LanguageModel) -> Column:
         columns = [pa.array(names, pa.string()), *(pa.array(np.concatenate(x), pa.float64()) for x in (scores, fits))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "fit"])
 
-    return arrow_udf(predicted, "lang_pred string, score double, fit double")(text)
+    # Not declared deterministic, or Spark would run it once for a filter on the result and again for its columns.
+    return arrow_udf(predicted, "lang_pred string, score double, fit double").asNondeterministic()(text)
