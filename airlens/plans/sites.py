@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import neighbours
-from airlens.operators.feed import site_day_readings
 from airlens.operators.registry import registry_match
-from airlens.plans.cleaning import raw
-from airlens.plans.feed import SITE_DAY_READINGS_SQL
+from airlens.plans import feed
 from airlens.schema import SITE_KEYS
 from airlens.sources import storage, tables
 
 _PLACES = """
-WITH sdr AS (""" + SITE_DAY_READINGS_SQL + """)
+WITH sdr AS (""" + feed.SITE_DAY_READINGS_SQL + """)
 , pos AS (SELECT state_code, county_code, site_num, latitude, longitude FROM monitor_sites
           QUALIFY row_number() OVER (PARTITION BY state_code, county_code, site_num ORDER BY site_id) = 1)
 , p AS (SELECT DISTINCT pollutant, state_code, county_code, site_num, latitude, longitude
@@ -51,7 +49,7 @@ def nearest_site_agreement(spark: SparkSession, folder: str) -> DataFrame:
     The site-day table is stored first, as the search and the comparison read it.
     """
     path = storage.new_run_folder(spark, "site_days")
-    storage.write_parquet(site_day_readings(raw(spark, folder)).drop("lines"), path)
+    storage.write_parquet(feed.site_day_readings(spark, folder).drop("lines"), path)
     site_days = spark.read.parquet(path)
     keys = list(SITE_KEYS)
     reporting = site_days.select("pollutant", *keys).distinct()
