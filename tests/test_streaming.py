@@ -1,15 +1,17 @@
 """Streaming jobs fed a delivery split into files, stopped and resumed."""
 
+import datetime
 import os
 import tempfile
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from airlens.operators import cleaning, feed
 from airlens.plans import streams
 from airlens.schema import TEXT_COLUMNS
-from airlens.streaming import clean_table, jobs
+from airlens.streaming import clean_table, jobs, state_years
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -141,3 +143,43 @@ def test_a_site_enters_and_leaves_the_stored_table_as_years_arrive(spark, delive
     lines = cleaning.filtered_lines(spark.read.parquet(f"{source}/aqi_readings-5.parquet"))
     clean_table.update(lines, f"{state}/clean", 4, None, None, None)
     assert jobs.read_clean(spark, state).count() == 7
+
+
+def test_state_year_report_equals_a_recomputation_after_every_arrival(spark, delivery, small):
+    source, staging = delivery
+    lines = split_files(f"{small}/aqi_readings.parquet", "aqi_readings", staging)
+    events = split_files(f"{small}/aqi_feed.parquet", "aqi_feed", staging, reverse=True)
+    # A line file and an event file that arrive a second time under other names.
+    again = split_files(f"{small}/aqi_feed.parquet", "aqi_feed-again", staging, parts=1)
+    again += split_files(f"{small}/aqi_readings.parquet", "aqi_readings-again", staging, parts=1)
+    state = tempfile.mkdtemp(prefix="airlens-state-")
+    # Events first, so that some correct lines that are still to come.
+    for files in (events[:1], lines[:2], events[1:] + lines[2:], again):
+        _arrive(files, source)
+        state_years.stream_state_year_report(spark, source, state, max_files_per_trigger=1)
+        con = duckdb.connect()
+        for table in ("aqi_readings", "aqi_feed"):
+            found = [f"{source}/{name}" for name in os.listdir(source) if name.startswith(table)]
+            arrived = f"read_parquet({found})" if found else f"(SELECT * FROM read_parquet('{small}/{table}.parquet') LIMIT 0)"
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM {arrived}")
+        assert_same_rows(state_years.read_state_year_report(spark, state), con.sql(streams.STREAM_STATE_YEAR_REPORT_SQL))
+
+
+def test_a_deleted_value_leaves_the_state_year_report(spark):
+    # Made-up lines and events of one site.
+    def batch(lines=(), events=()):
+        schema = f"line struct<{state_years._fields(state_years.LINES)}>, event struct<{state_years._fields(state_years.EVENTS)}>"
+        return spark.createDataFrame([(line, None) for line in lines] + [(None, event) for event in events], schema)
+
+    state = tempfile.mkdtemp(prefix="airlens-state-")
+    day, sent = datetime.date(2015, 3, 1), datetime.datetime(2015, 4, 1)
+    first = batch([(1, "01", "001", "0001", "2015-03-01", "150", None, None, None)] * 3)
+    state_years.take_batch(first, 0, state)
+    report = state_years.read_state_year_report(spark, state).collect()
+    assert [(r.year, r.pollutant, r.days, r.max_aqi, r.good_days, r.bad_days) for r in report] == [(2015, "NO2", 1, 150.0, 0, 1)]
+    state_years.take_batch(batch(events=[(7, "01", "001", "0001", day, "no2 ", None, "delete", "s", sent)]), 1, state)
+    assert state_years.read_state_year_report(spark, state).count() == 0
+    # A batch without rows, and one taken again after a stop, change nothing.
+    state_years.take_batch(batch(), 2, state)
+    state_years.take_batch(first, 0, state)
+    assert state_years.read_state_year_report(spark, state).count() == 0
