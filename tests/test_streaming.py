@@ -40,6 +40,16 @@ def delivery():
     return source, staging
 
 
+@pytest.fixture()
+def folders(delivery, small):
+    """A delivery whose tables are folders that hold several files each."""
+    source, _ = delivery
+    for table in ("aqi_readings", "aqi_feed"):
+        os.mkdir(f"{source}/{table}.parquet")
+        split_files(f"{small}/{table}.parquet", "part", f"{source}/{table}.parquet")
+    return source
+
+
 def _arrive(paths, source):
     for p in paths:
         os.replace(p, os.path.join(source, os.path.basename(p)))
@@ -183,3 +193,10 @@ def test_a_deleted_value_leaves_the_state_year_report(spark):
     state_years.take_batch(batch(), 2, state)
     state_years.take_batch(first, 0, state)
     assert state_years.read_state_year_report(spark, state).count() == 0
+
+
+def test_quarantine_clean_and_merge_streams_read_tables_stored_as_folders(spark, folders, small):
+    con = duck_for(small)
+    assert_same_rows(streams.stream_feed_quarantine(spark, folders), con.sql(streams.STREAM_FEED_QUARANTINE_SQL))
+    assert_same_rows(streams.stream_clean_readings(spark, folders), con.sql(streams.STREAM_CLEAN_READINGS_SQL))
+    assert_same_rows(streams.stream_merge_feed(spark, folders), con.sql(streams.STREAM_MERGE_FEED_SQL))
