@@ -200,3 +200,7 @@ def test_quarantine_clean_and_merge_streams_read_tables_stored_as_folders(spark,
     assert_same_rows(streams.stream_feed_quarantine(spark, folders), con.sql(streams.STREAM_FEED_QUARANTINE_SQL))
     assert_same_rows(streams.stream_clean_readings(spark, folders), con.sql(streams.STREAM_CLEAN_READINGS_SQL))
     assert_same_rows(streams.stream_merge_feed(spark, folders), con.sql(streams.STREAM_MERGE_FEED_SQL))
+
+
+def test_daily_means_stream_reads_a_table_stored_as_a_folder(spark, folders, small):
+    assert_same_rows(streams.stream_raw_daily_means(spark, folders), duck_for(small).sql(streams.STREAM_RAW_DAILY_MEANS_SQL))
