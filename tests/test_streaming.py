@@ -204,3 +204,7 @@ def test_quarantine_clean_and_merge_streams_read_tables_stored_as_folders(spark,
 
 def test_daily_means_stream_reads_a_table_stored_as_a_folder(spark, folders, small):
     assert_same_rows(streams.stream_raw_daily_means(spark, folders), duck_for(small).sql(streams.STREAM_RAW_DAILY_MEANS_SQL))
+
+
+def test_state_year_report_reads_tables_stored_as_folders(spark, folders, small):
+    assert_same_rows(streams.stream_state_year_report(spark, folders), duck_for(small).sql(streams.STREAM_STATE_YEAR_REPORT_SQL))
