@@ -51,3 +51,15 @@ def test_tied_pollutants_count_for_the_first(spark):
     [row] = bands.annual_report(days).collect()
     assert (row.days, row.max_aqi, row.good_days, row.bad_days) == (2, 150.0, 1, 1)
     assert (row.no2_days, row.o3_days, row.so2_days, row.co_days) == (1, 0, 0, 1)
+
+
+def test_site_days_are_summed_in_as_many_parts_as_the_session_sets(spark):
+    # Made-up lines; merged parts would grow with the delivery, and with them the memory of a task.
+    lines = spark.createDataFrame(
+        [(n // 2, "01", "001", f"{n:04}", "2015-03-01", str(n), "x", None, "3") for n in range(100)] * 2,
+        "record_no bigint, state_code string, county_code string, site_num string, date_local string, "
+        "no2_aqi string, o3_aqi string, so2_aqi string, co_aqi string")
+    site_days = feed.site_day_readings(lines)
+    assert site_days.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = {(r.site_num, r.pollutant): (r.aqi, r.lines) for r in site_days.collect()}
+    assert found == {(f"{n:04}", p): (v, 1) for n in range(100) for p, v in (("NO2", float(n)), ("CO", 3.0))}
