@@ -63,3 +63,11 @@ def test_site_days_are_summed_in_as_many_parts_as_the_session_sets(spark):
     assert site_days.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = {(r.site_num, r.pollutant): (r.aqi, r.lines) for r in site_days.collect()}
     assert found == {(f"{n:04}", p): (v, 1) for n in range(100) for p, v in (("NO2", float(n)), ("CO", 3.0))}
+
+
+def test_suspect_values_are_found_in_as_many_parts_as_the_session_sets(spark):
+    days = [("01", "001", str(site), dt.date(2013, 4, d), "NO2", 100.0 if d == 30 else 10.0)
+            for site in range(20) for d in range(1, 31)]
+    suspects = feed.suspect_values(spark.createDataFrame(days, f"{KEYS}, aqi double"))
+    assert suspects.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {(r.site_num, r.date.day) for r in suspects.collect()} == {(str(site), 30) for site in range(20)}
