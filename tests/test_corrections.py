@@ -65,6 +65,15 @@ def test_site_days_are_summed_in_as_many_parts_as_the_session_sets(spark):
     assert found == {(f"{n:04}", p): (v, 1) for n in range(100) for p, v in (("NO2", float(n)), ("CO", 3.0))}
 
 
+def test_events_are_applied_in_as_many_parts_as_the_session_sets(spark):
+    # Merged parts would grow with the table, and with them the memory of a task.
+    events = spark.createDataFrame([_event("1", 1, "upsert", 60.0, 1), _event("2", 2, "delete", None, 1)], EVENTS)
+    table = feed.apply_events(feed.as_merge_table(_base(spark)), feed.latest_events(events))
+    assert table.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {(r.site_num, r.aqi, r.origin, r.deleted) for r in table.collect()} == {
+        ("1", 60.0, "feed", False), ("2", None, "feed", True)}
+
+
 def test_suspect_values_are_found_in_as_many_parts_as_the_session_sets(spark):
     days = [("01", "001", str(site), dt.date(2013, 4, d), "NO2", 100.0 if d == 30 else 10.0)
             for site in range(20) for d in range(1, 31)]
