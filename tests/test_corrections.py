@@ -3,6 +3,7 @@
 import datetime as dt
 
 from airlens.operators import bands, feed
+from airlens.operators.reshape import TASK_ROWS
 
 DAY = dt.date(2013, 4, 5)
 # Invented readings and events, made up for the tests.
@@ -74,6 +75,13 @@ def test_events_are_applied_in_as_many_parts_as_the_session_sets(spark):
         ("1", 60.0, "feed", False), ("2", None, "feed", True)}
 
 
+def test_events_are_applied_in_more_parts_if_the_table_is_large(spark):
+    # Made-up events; only the number of rows that is told counts here.
+    latest = feed.latest_events(spark.createDataFrame([_event("1", 1, "upsert", 60.0, 1)], EVENTS))
+    table = feed.apply_events(feed.as_merge_table(_base(spark)), latest, 20 * TASK_ROWS)
+    assert table.rdd.getNumPartitions() == 20
+
+
 def test_suspect_values_are_found_in_as_many_parts_as_the_session_sets(spark):
     days = [("01", "001", str(site), dt.date(2013, 4, d), "NO2", 100.0 if d == 30 else 10.0)
             for site in range(20) for d in range(1, 31)]

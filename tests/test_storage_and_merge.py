@@ -113,6 +113,20 @@ def test_a_feed_rewrites_only_the_months_it_touches(spark):
     assert merge_table.read(spark, root).count() == 3
 
 
+def test_a_large_month_is_written_by_several_tasks(spark, monkeypatch):
+    # Invented site-days, made up for the test: one month has most rows.
+    days = [("01", "001", f"{n:04}", dt.date(2013, 1 if n < 900 else 2 + n % 2, 5), "NO2", float(n)) for n in range(1000)]
+    base = spark.createDataFrame(
+        days, "state_code string, county_code string, site_num string, date date, pollutant string, aqi double")
+    monkeypatch.setattr(merge_table, "TASK_ROWS", 100, raising=False)
+    root = _new_path("large_month")
+    merge_table.create(base, root)
+    table = merge_table.read(spark, root)
+    files = table.groupBy(F.input_file_name()).count().collect()
+    assert max(f["count"] for f in files) < 200 and len(files) <= 10 + 3
+    assert table.drop("origin").exceptAll(base).count() == 0 and table.count() == 1000
+
+
 def test_csv_delivery_binds_columns_by_header_name(spark):
     from airlens.sources.tables import load_raw_readings, read_raw
 
